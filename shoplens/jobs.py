@@ -325,7 +325,8 @@ def cascade_delete(spark: SparkSession, base_dir: str) -> DataFrame:
     """Surviving lines after deleting every cancelled order with its lines."""
     t = _tables(spark, base_dir)
     deleted = maintenance.cancelled_order_keys(t.orders)
-    return maintenance.cascade_delete(t.orders, t.lines, deleted).lines
+    lines = maintenance.cascade_delete(t.orders, t.lines, deleted).lines
+    return lines.select("line_id", "order_id", "product_id", "quantity", "unit_price")
 
 
 def blocked_deletes(spark: SparkSession, base_dir: str) -> DataFrame:
