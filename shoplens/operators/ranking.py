@@ -69,3 +69,78 @@ def global_rank(
     if count_col:
         ranked = ranked.withColumn(count_col, F.col("_all_rows"))
     return ranked.drop(_PART, _SEQ, "_part_first", "_part_offset", "_all_rows")
+
+
+def ranks_per_measure(
+    df: DataFrame,
+    key: str,
+    measures: list[str],
+    value_type: str = "decimal(18,2)",
+    count_col: str = "n",
+    num_partitions: int | None = None,
+) -> DataFrame:
+    """Add `<measure>_rank` for every measure: the exact rank of (value, key) ascending.
+
+    All measures are ranked in one pass: each row is unpivoted into one row
+    per measure, (measure, value, key) is range-partitioned and sorted once,
+    and a rank is a row's position within its measure.  Every measure's rows
+    form a contiguous run of partitions, so the offsets table holds at most
+    one row per (partition, measure) — bounded by the partition count times
+    the number of measures — and is broadcast.  The ranks are pivoted back
+    with one shuffle on `key` (one row per measure and key, no skew).
+
+    `df` must have one row per `key`; measure values must fit `value_type`
+    exactly (they are restored to their own types afterwards).
+    """
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    entries = F.array(
+        *[
+            F.struct(F.lit(i).alias("_m"), F.col(m).cast(value_type).alias("_v"))
+            for i, m in enumerate(measures)
+        ]
+    )
+    long = df.select(key, F.explode(entries).alias("_e")).select(key, "_e._m", "_e._v")
+    order = ["_m", "_v", key]
+    tagged = (
+        long.repartitionByRange(parts, *order)
+        .sortWithinPartitions(*order)
+        .withColumn(_PART, F.spark_partition_id())
+        .withColumn(_SEQ, F.monotonically_increasing_id())
+        .checkpoint(eager=True)
+    )
+    per_part = tagged.groupBy(_PART, "_m").agg(
+        F.count(F.lit(1)).alias("_part_rows"), F.min(_SEQ).alias("_part_first")
+    )
+    before = Window.partitionBy("_m").orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_part.select(
+        _PART,
+        "_m",
+        "_part_first",
+        F.coalesce(F.sum("_part_rows").over(before), F.lit(0)).alias("_part_offset"),
+        F.sum("_part_rows").over(Window.partitionBy("_m")).alias("_m_rows"),
+    )
+    ranked = tagged.join(F.broadcast(offsets), [_PART, "_m"]).select(
+        key,
+        "_m",
+        "_v",
+        (F.col("_part_offset") + (F.col(_SEQ) - F.col("_part_first")) + 1).alias("_rank"),
+        "_m_rows",
+    )
+    types = dict(df.dtypes)
+    pivoted = ranked.groupBy(key).agg(
+        *[
+            F.max(F.when(F.col("_m") == i, F.col("_v"))).cast(types[m]).alias(m)
+            for i, m in enumerate(measures)
+        ],
+        *[
+            F.max(F.when(F.col("_m") == i, F.col("_rank"))).alias(f"{m}_rank")
+            for i, m in enumerate(measures)
+        ],
+        F.max("_m_rows").alias(count_col),
+    )
+    others = [c for c in df.columns if c != key and c not in measures]
+    if others:
+        pivoted = pivoted.join(df.select(key, *others), key)
+    return pivoted

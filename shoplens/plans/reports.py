@@ -28,7 +28,9 @@ from shoplens.functions.orders import is_valid_order, line_amount, normalized_st
 from shoplens.functions.text import folded
 from shoplens.sources.schemas import MONEY_SUM
 
-ZERO = F.lit(0).cast(MONEY_SUM)
+
+def _zero() -> Column:
+    return F.lit(0).cast(MONEY_SUM)
 
 
 def valid_orders(orders: DataFrame) -> DataFrame:
@@ -226,16 +228,19 @@ def above_average_customers(orders: DataFrame, customers: DataFrame) -> DataFram
 def category_revenue(
     orders: DataFrame, lines: DataFrame, products: DataFrame, categories: DataFrame
 ) -> DataFrame:
-    """Units, revenue and distinct orders per category over valid orders."""
-    per_order_product = sales_lines(orders, lines).groupBy("order_id", "product_id").agg(
-        F.sum("quantity").alias("units"), F.sum("amount").alias("revenue")
-    )
+    """Units, revenue and distinct orders per category over valid orders.
+
+    Lines get their category from the product join, are summed per (category,
+    order) with partial aggregation, and then per category; the second step
+    counts each order once per category without a distinct aggregate.
+    """
     cats = categories.select("category_id", F.col("name").alias("category"))
     prod = products.select("product_id", "category_id")
     per_order_category = (
-        per_order_product.join(prod, "product_id")
+        sales_lines(orders, lines)
+        .join(prod, "product_id")
         .groupBy("category_id", "order_id")
-        .agg(F.sum("units").alias("units"), F.sum("revenue").alias("revenue"))
+        .agg(F.sum("quantity").alias("units"), F.sum("amount").alias("revenue"))
     )
     return (
         per_order_category.groupBy("category_id")
@@ -262,7 +267,7 @@ def monthly_revenue(orders: DataFrame) -> DataFrame:
         .groupBy(F.trunc("order_date", "month").alias("month"))
         .agg(
             F.count(F.lit(1)).alias("order_count"),
-            F.coalesce(_money_sum("total_amount"), ZERO).alias("revenue"),
+            F.coalesce(_money_sum("total_amount"), _zero()).alias("revenue"),
             F.countDistinct("customer_id").alias("buyers"),
         )
     )
@@ -317,7 +322,7 @@ def customer_first_last_order(orders: DataFrame) -> DataFrame:
 def city_revenue(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Customers, buyers and revenue per city group."""
     per = valid_orders(orders).groupBy("customer_id").agg(
-        F.coalesce(_money_sum("total_amount"), ZERO).alias("revenue")
+        F.coalesce(_money_sum("total_amount"), _zero()).alias("revenue")
     )
     people = customers.select("customer_id", "city", folded("city").alias("city_key"))
     return (
@@ -327,7 +332,7 @@ def city_revenue(orders: DataFrame, customers: DataFrame) -> DataFrame:
             F.min("city").alias("city"),
             F.count(F.lit(1)).alias("customers"),
             F.count("revenue").alias("buyers"),
-            F.coalesce(_money_sum("revenue"), ZERO).alias("revenue"),
+            F.coalesce(_money_sum("revenue"), _zero()).alias("revenue"),
         )
         .select("city", "customers", "buyers", "revenue")
     )

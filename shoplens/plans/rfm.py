@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from shoplens.functions.orders import is_valid_order
 from shoplens.functions.quintiles import equal_tile, quantile_cut
 from shoplens.functions.segments import segment_label
-from shoplens.operators.ranking import global_rank
+from shoplens.operators.ranking import global_rank, ranks_per_measure
 from shoplens.plans.reports import name_cities, with_city_key
 from shoplens.sources.schemas import MONEY_SUM
 
@@ -75,10 +75,14 @@ def buyer_measures(orders: DataFrame, as_of: str | _dt.date | None = None) -> Da
 
 
 def rank_measures(measures: DataFrame) -> DataFrame:
-    """Add r_rank, f_rank, m_rank (1..n by value then customer id) and n."""
-    ranked = global_rank(measures, ["recency", "customer_id"], "r_rank", count_col="n")
-    ranked = global_rank(ranked, ["frequency", "customer_id"], "f_rank")
-    return global_rank(ranked, ["monetary", "customer_id"], "m_rank")
+    """Add r_rank, f_rank, m_rank (1..n by value then customer id) and n.
+
+    The three rankings share one distributed sort (see `ranks_per_measure`).
+    """
+    ranked = ranks_per_measure(measures, "customer_id", ["recency", "frequency", "monetary"])
+    return ranked.withColumnsRenamed(
+        {"recency_rank": "r_rank", "frequency_rank": "f_rank", "monetary_rank": "m_rank"}
+    )
 
 
 def _bucket(method: str, rank: str) -> Column:

@@ -2,9 +2,13 @@
 
 `ShopTables` reads each table once with its declared schema and offers two
 views of it: `raw(name)`, every stored row, and `table(name)`, one row per key.
-Extract rows that share a key are exact copies, so keeping any one of them is
-exact; the de-duplication is a hash aggregate on the key (partial, map-side,
-then one shuffle), which spreads evenly because keys are unique per entity.
+
+Extract rows that share a key are exact copies, so de-duplicating whole rows
+(`distinct`) leaves exactly one row per key.  Whole-row de-duplication is a
+hash aggregate keyed on every column: it runs partial (map-side) then final
+after one shuffle that spreads evenly because keys are unique per entity, and,
+unlike keeping the first row per key, it lets filters on any column move
+below the shuffle and needs no sort.
 """
 
 from __future__ import annotations
@@ -26,10 +30,9 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(table_path(base_dir, name))
 
 
-def distinct_by_key(df: DataFrame, key: str | list[str]) -> DataFrame:
-    """One row per key value; valid where rows sharing the key are copies."""
-    keys = [key] if isinstance(key, str) else list(key)
-    return df.dropDuplicates(keys)
+def distinct_rows(df: DataFrame) -> DataFrame:
+    """One row per key value, where rows sharing the key are exact copies."""
+    return df.distinct()
 
 
 class ShopTables:
@@ -43,8 +46,7 @@ class ShopTables:
         return read_table(self.spark, self.base_dir, name)
 
     def table(self, name: str) -> DataFrame:
-        _, key = TABLES[name]
-        return distinct_by_key(self.raw(name), key)
+        return distinct_rows(self.raw(name))
 
     @property
     def customers(self) -> DataFrame:
