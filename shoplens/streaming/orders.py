@@ -174,14 +174,12 @@ class OrderQuarantine:
         bad_path = f"{self.output_dir}/quarantine"
 
         def write(batch: DataFrame, batch_id: int) -> None:
-            batch.persist()
             batch.filter(F.size("reasons") == 0).drop("reasons").write.mode("overwrite").parquet(
                 f"{clean_path}/batch={batch_id}"
             )
             batch.filter(F.size("reasons") > 0).select(
                 "order_id", F.explode("reasons").alias("reason")
             ).write.mode("overwrite").parquet(f"{bad_path}/batch={batch_id}")
-            batch.unpersist()
 
         stream = order_stream(self.spark, self.source_dir, self.files_per_batch).dropDuplicates(
             ["order_id"]
