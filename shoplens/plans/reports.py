@@ -2,9 +2,10 @@
 
 Every function takes DataFrames with one row per key for orders, customers,
 products and categories (see `ShopTables.table`); order lines may still hold
-re-delivered copies, which are removed after the join with orders, where the
-rows are already partitioned by order id, so that de-duplication costs no
-extra shuffle.
+re-delivered copies.  Lines are de-duplicated before they are joined to
+orders: the de-duplication aggregates partially before its shuffle, so even a
+line copied into a large share of all rows leaves each map task as one row,
+whereas joining first would send every copy of it to the task of its order.
 
 Scale notes.  Aggregations run partial-then-final, so a customer or product
 holding a large share of rows reaches the shuffle as one row per map task.
@@ -42,8 +43,8 @@ def sales_lines(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Lines of valid orders, one per line id, with customer and line amount."""
     v = valid_orders(orders).select("order_id", "customer_id")
     return (
-        lines.join(v, "order_id")
-        .dropDuplicates(["order_id", "line_id"])
+        lines.distinct()
+        .join(v, "order_id")
         .select(
             "order_id",
             "line_id",
