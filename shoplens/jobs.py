@@ -375,3 +375,17 @@ def constraint_audit(spark: SparkSession, base_dir: str, out_dir: str | None = N
     return quality.constraint_audit(
         _raw(t, AUDITED_TABLES), _unique(t, AUDITED_TABLES), f"{out}/report", f"{out}/quarantine"
     )
+
+
+# ------------------------------------------------------------ added reports
+
+
+def cohort_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _tables(spark, base_dir)
+    return reports.cohort_revenue(t.orders, t.customers)
+
+
+def segment_downgrades(
+    spark: SparkSession, base_dir: str, from_date: str = "2026-05-01", to_date: str = "2026-06-01"
+) -> DataFrame:
+    return dashboard.segment_downgrades(_scores(spark, base_dir), from_date, to_date)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions.orders import is_valid_order
-from shoplens.functions.text import folded
+from shoplens.plans.reports import with_city_group
 from shoplens.plans.rfm import buyer_measures
 
 QUINTILE_POINTS = [0.2, 0.4, 0.6, 0.8]
@@ -48,12 +48,9 @@ def approx_buyers_per_city(
     HyperLogLog++ sketch with the given relative standard deviation.
     """
     buyers = orders.filter(is_valid_order("status")).select("customer_id").distinct()
-    people = customers.select("customer_id", "city", folded("city").alias("city_key"))
-    names = people.groupBy("city_key").agg(F.min("city").alias("city"))
-    counted = (
-        people.join(buyers, "customer_id", "left_semi")
-        .groupBy("city_key")
+    return (
+        with_city_group(customers)
+        .join(buyers, "customer_id", "left_semi")
+        .groupBy(F.col("city_group").alias("city"))
         .agg(F.approx_count_distinct("customer_id", relative_sd).alias("buyers"))
     )
-    joined = counted.join(names.withColumnRenamed("city_key", "_k"), counted["city_key"].eqNullSafe(F.col("_k")))
-    return joined.select("city", "buyers")

@@ -145,20 +145,28 @@ def repeat_customers(orders: DataFrame, customers: DataFrame, more_than: int = 3
     )
 
 
-def city_groups(customers: DataFrame) -> DataFrame:
-    """One row per city under the shop collation, named by its smallest spelling."""
-    return customers.groupBy(folded("city").alias("city_key")).agg(F.min("city").alias("city"))
-
-
-def with_city_key(customers: DataFrame) -> DataFrame:
-    return customers.select("customer_id", folded("city").alias("city_key"))
-
-
-def name_cities(grouped: DataFrame, customers: DataFrame) -> DataFrame:
-    """Attach the display spelling to rows keyed by `city_key` (null is a group)."""
-    groups = city_groups(customers).withColumnRenamed("city_key", "_gkey")
-    joined = grouped.join(groups, grouped["city_key"].eqNullSafe(groups["_gkey"]))
-    return joined.drop("_gkey", "city_key")
+def city_spellings(customers: DataFrame) -> DataFrame:
+    """Each stored city spelling and the name of its group under the shop collation.
+
+    The collation is evaluated on distinct spellings only (a city vocabulary,
+    not one value per customer); a group is named by its smallest spelling
+    by code points, and a null city is a group of its own (named null).
+    Everything downstream groups on that plain name, a binary string, so
+    aggregations stay hash-based.
+    """
+    spellings = customers.select("city").distinct()
+    groups = spellings.groupBy(folded("city").alias("_key")).agg(F.min("city").alias("city_group"))
+    keyed = spellings.select("city", folded("city").alias("_k"))
+    return keyed.join(groups, keyed["_k"].eqNullSafe(groups["_key"])).select("city", "city_group")
+
+
+def with_city_group(customers: DataFrame) -> DataFrame:
+    """customer_id and the name of its city group."""
+    names = city_spellings(customers)
+    people = customers.select("customer_id", "city")
+    return people.join(names, people["city"].eqNullSafe(names["city"])).select(
+        people["customer_id"], names["city_group"]
+    )
 
 
 def product_catalog(products: DataFrame, categories: DataFrame) -> DataFrame:
@@ -186,17 +194,17 @@ def city_product_sales(
         F.sum("quantity").alias("units"), F.sum("amount").alias("revenue")
     )
     by_city = (
-        per_customer.join(with_city_key(customers), "customer_id")
-        .groupBy("city_key", "product_id")
+        per_customer.join(with_city_group(customers), "customer_id")
+        .groupBy("city_group", "product_id")
         .agg(F.sum("units").alias("units"), F.sum("revenue").alias("revenue"))
     )
     catalog = product_catalog(products, categories).select(
         "product_id", F.col("name").alias("product"), "category"
     )
     return (
-        name_cities(by_city.join(catalog, "product_id"), customers)
+        by_city.join(catalog, "product_id")
         .select(
-            "city",
+            F.col("city_group").alias("city"),
             "product_id",
             "product",
             "category",
@@ -325,15 +333,37 @@ def city_revenue(orders: DataFrame, customers: DataFrame) -> DataFrame:
     per = valid_orders(orders).groupBy("customer_id").agg(
         F.coalesce(_money_sum("total_amount"), _zero()).alias("revenue")
     )
-    people = customers.select("customer_id", "city", folded("city").alias("city_key"))
     return (
-        people.join(per, "customer_id", "left")
-        .groupBy("city_key")
+        with_city_group(customers)
+        .join(per, "customer_id", "left")
+        .groupBy("city_group")
         .agg(
-            F.min("city").alias("city"),
             F.count(F.lit(1)).alias("customers"),
             F.count("revenue").alias("buyers"),
             F.coalesce(_money_sum("revenue"), _zero()).alias("revenue"),
         )
-        .select("city", "customers", "buyers", "revenue")
+        .select(F.col("city_group").alias("city"), "customers", "buyers", "revenue")
+    )
+
+
+def cohort_revenue(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Buyers, orders and revenue per signup-month cohort and order month.
+
+    Valid orders of existing customers; a cohort is the first day of the
+    customer's signup month.  Orders are reduced per (customer, month)
+    before the customer join, so a very active customer is one row per month
+    there.
+    """
+    per_month = valid_orders(orders).groupBy(
+        "customer_id", F.trunc("order_date", "month").alias("order_month")
+    ).agg(F.count(F.lit(1)).alias("orders"), F.sum("total_amount").alias("revenue"))
+    cohorts = customers.select("customer_id", F.trunc("signup_date", "month").alias("cohort"))
+    return (
+        per_month.join(cohorts, "customer_id")
+        .groupBy("cohort", "order_month")
+        .agg(
+            F.count(F.lit(1)).alias("buyers"),
+            F.sum("orders").alias("order_count"),
+            F.coalesce(_money_sum("revenue"), _zero()).alias("revenue"),
+        )
     )
