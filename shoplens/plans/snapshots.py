@@ -67,8 +67,10 @@ def merge_scores(stored: DataFrame, batch: DataFrame) -> DataFrame:
     a scalar subquery over all dates; new ids are the distributed exact rank.
     """
     batch = batch.select("customer_id", "snapshot_date", *MEASURES)
-    dates = batch.select("snapshot_date").distinct()
-    touched = stored.join(dates, "snapshot_date", "left_semi")
+    # The batch's dates are a handful of calendar days: listing them lets the
+    # read of the stored table prune to those date partitions.
+    dates = [row[0] for row in batch.select("snapshot_date").distinct().collect()]
+    touched = stored.filter(F.col("snapshot_date").isin(dates))
     keys = ["customer_id", "snapshot_date"]
     updated = touched.select("rfm_id", *keys).join(batch, keys)
     kept = touched.join(batch.select(*keys), keys, "left_anti")
