@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.plans import approx, dashboard, enrichment, maintenance, quality, reports, rfm
+from shoplens.plans import snapshots
 from shoplens.plans.snapshots import read_scores
 from shoplens.session import work_dir
 from shoplens.sources.tables import ShopTables, table_path
@@ -389,3 +390,32 @@ def segment_downgrades(
     spark: SparkSession, base_dir: str, from_date: str = "2026-05-01", to_date: str = "2026-06-01"
 ) -> DataFrame:
     return dashboard.segment_downgrades(_scores(spark, base_dir), from_date, to_date)
+
+
+def daily_run(
+    spark: SparkSession,
+    base_dir: str,
+    table_path: str,
+    as_of: str | _dt.date | None = None,
+    enrich: bool = True,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """The whole daily run: optional enrichment branch, scoring and the score-table load.
+
+    Returns one row with the counts the run reports: valid orders read,
+    catalog products, graded products (null without enrichment) and scored
+    customers.  Scoring never reads the enrichment, so the two branches are
+    independent.
+    """
+    t = _tables(spark, base_dir)
+    graded = None
+    if enrich:
+        counts = product_enrichment_run(spark, base_dir, out_dir).collect()[0]
+        graded = int(counts["graded_count"])
+    run = snapshots.rfm_daily_run(spark, t.orders, table_path, as_of)
+    valid = reports.valid_orders(t.orders).count()
+    catalog = reports.product_catalog(t.products, t.categories).count()
+    return spark.createDataFrame(
+        [(valid, catalog, graded, run.scored_count)],
+        "valid_order_count bigint, product_count bigint, graded_count bigint, scored_count bigint",
+    )
