@@ -32,7 +32,6 @@ from shoplens.plans.rfm import rfm_quantile
 from shoplens.session import work_dir
 from shoplens.sources.schemas import SCORES
 
-SCORE_FIELDS = [f.name for f in SCORES.fields]
 MEASURES = ["recency", "frequency", "monetary", "r_score", "f_score", "m_score", "rfm_score", "segment"]
 
 

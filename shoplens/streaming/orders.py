@@ -134,10 +134,6 @@ class StreamingDailyRevenue:
         return self.sink.current(self.spark, DAILY_SCHEMA, ["order_date"])
 
 
-# Reasons an arriving order is quarantined, and the test for each.
-QUARANTINE_REASONS = ("null_total", "negative_total", "unknown_status", "unknown_customer")
-
-
 def order_reasons(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Orders with the array of quarantine reasons that apply (empty when clean).
 
@@ -146,6 +142,7 @@ def order_reasons(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """
     known = customers.select("customer_id").distinct().withColumn("_known", F.lit(True))
     joined = orders.join(known, "customer_id", "left")
+    # Each reason an arriving order is quarantined, with its test.
     checks = [
         F.when(F.col("total_amount").isNull(), F.lit("null_total")),
         F.when(F.col("total_amount") < 0, F.lit("negative_total")),

@@ -5,7 +5,6 @@ import os
 from decimal import Decimal
 
 import pytest
-from pyspark.errors import AnalysisException
 
 from shoplens.plans.snapshots import ScoreTable, read_scores
 from shoplens.sources.schemas import SCORES
