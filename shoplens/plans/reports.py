@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.orders import is_valid_order, line_amount, normalized_status
 from shoplens.functions.text import folded
+from shoplens.operators.ranking import materialize
 from shoplens.sources.schemas import MONEY_SUM
 
 
@@ -220,11 +221,12 @@ def above_average_customers(orders: DataFrame, customers: DataFrame) -> DataFram
 
     The mean is over every buyer id, customer row or not.  "Above the mean"
     is tested exactly as revenue x buyers > total revenue, with both totals
-    as scalar subqueries over the per-buyer table.
+    from one scalar subquery.  The per-buyer table is materialized once, so
+    the threshold and the filter do not each re-read and re-shuffle orders.
     """
-    per = customer_revenue(orders)
-    total = per.select(F.sum("revenue")).scalar()
-    buyers = per.select(F.count("revenue")).scalar()
+    per = materialize(customer_revenue(orders))
+    stats = per.select(F.struct(F.sum("revenue").alias("total"), F.count("revenue").alias("n"))).scalar()
+    total, buyers = stats["total"], stats["n"]
     people = customers.select("customer_id", "last_name", "first_name", "city")
     return (
         per.filter(F.col("revenue") * buyers > total)
