@@ -48,3 +48,14 @@ def test_small_cases(spark):
     assert buckets(spark, 7, quantile_cut) == [1, 1, 2, 3, 4, 5, 5]
     assert buckets(spark, 3, equal_tile) == [1, 2, 3]
     assert buckets(spark, 7, equal_tile) == [1, 1, 2, 2, 3, 4, 5]
+
+
+def test_rules_in_one_pass_over_many_sizes(spark):
+    """Both rules for every n up to 300 in a single Spark job, against the brute force."""
+    sizes = spark.range(1, 301).withColumnRenamed("id", "n")
+    ranks = sizes.select("n", F.explode(F.sequence(F.lit(1), F.col("n"))).alias("r"))
+    got = ranks.select("n", "r", quantile_cut("r", "n").alias("cut"), equal_tile("r", "n").alias("tile"))
+    rows = got.orderBy("n", "r").toPandas()
+    for n, group in rows.groupby("n"):
+        assert group["tile"].tolist() == brute_tile(int(n))
+        assert group["cut"].tolist() == brute_cut(int(n))

@@ -54,3 +54,24 @@ def test_empty_input(spark):
     df = spark.createDataFrame([], "id long, v int")
     assert global_rank(df, ["v", "id"], "rank").count() == 0
     assert ranks_per_measure(df, "id", ["v"]).count() == 0
+
+
+def test_ranks_do_not_depend_on_layout(spark):
+    """Random values, random input partitioning and partition counts: ranks stay the same."""
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    @settings(max_examples=8, deadline=None)
+    @given(
+        values=st.lists(st.integers(min_value=-5, max_value=5), min_size=1, max_size=60),
+        parts=st.integers(min_value=1, max_value=9),
+        spread=st.integers(min_value=1, max_value=5),
+    )
+    def check(values, parts, spread):
+        rows = [(i, v) for i, v in enumerate(values)]
+        df = spark.createDataFrame(rows, "id long, v int").repartition(spread)
+        got = {r["id"]: r["rank"] for r in global_rank(df, ["v", "id"], "rank", num_partitions=parts).collect()}
+        expected = {r[0]: i + 1 for i, r in enumerate(sorted(rows, key=lambda r: (r[1], r[0])))}
+        assert got == expected
+
+    check()
