@@ -17,12 +17,11 @@ from __future__ import annotations
 import datetime as _dt
 import time
 import urllib.error
-import urllib.parse
 import urllib.request
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions.responses import (
@@ -179,15 +178,23 @@ PAUSE_SECONDS = 0.2
 Fetcher = Callable[[str], tuple[int | None, str | None]]
 
 
-def http_fetcher(
-    url: str = SEARCH_URL, timeout: float = TIMEOUT_SECONDS
-) -> Fetcher:
-    """A fetcher returning (status, body); a timeout or transport error gives (None, None)."""
+def request_url(term: Column | str = "term", base_url: str = SEARCH_URL) -> Column:
+    """The search request for a term: the URL-encoded term and the fixed parameters."""
+    col = F.col(term) if isinstance(term, str) else term
+    fixed = "".join(f"&{k}={v}" for k, v in SEARCH_PARAMS.items())
+    return F.concat(F.lit(f"{base_url}?search_terms="), F.url_encode(col), F.lit(fixed))
 
-    def fetch(term: str) -> tuple[int | None, str | None]:
-        query = urllib.parse.urlencode({"search_terms": term, **SEARCH_PARAMS})
+
+def http_fetcher(timeout: float = TIMEOUT_SECONDS) -> Fetcher:
+    """A fetcher of one request URL returning (status, body).
+
+    A timeout or transport error gives (None, None); an HTTP error gives its
+    status and body.
+    """
+
+    def fetch(url: str) -> tuple[int | None, str | None]:
         try:
-            with urllib.request.urlopen(f"{url}?{query}", timeout=timeout) as resp:
+            with urllib.request.urlopen(url, timeout=timeout) as resp:
                 return resp.status, resp.read().decode("utf-8", errors="replace")
         except urllib.error.HTTPError as err:
             return err.code, err.read().decode("utf-8", errors="replace")
@@ -205,20 +212,27 @@ def lookup_fetch(
 ) -> DataFrame:
     """Query the search service once per distinct term; one row per attempt.
 
-    Terms are de-duplicated in Spark, spread over `parallelism` tasks (the
-    number of concurrent callers, which with the pause bounds the request
-    rate) and fetched in Arrow batches by `mapInPandas`.  The result has the
-    stored-response schema; store it before parsing, because a re-run task
-    fetches again.
+    Terms are de-duplicated and their request URLs built in Spark, spread
+    over `parallelism` tasks (the number of concurrent callers, which with
+    the pause bounds the request rate) and fetched in Arrow batches by
+    `mapInPandas`; `fetcher` maps a request URL to (status, body).  The
+    result has the stored-response schema; store it before parsing, because
+    a re-run task fetches again.
     """
     fetch = fetcher or http_fetcher()
-    terms = search_terms(catalog).select("term").distinct().repartition(parallelism)
+    terms = (
+        search_terms(catalog)
+        .select("term")
+        .distinct()
+        .select("term", request_url("term").alias("url"))
+        .repartition(parallelism)
+    )
 
     def call(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for term in batch["term"]:
-                status, body = fetch(term)
+            for term, url in zip(batch["term"], batch["url"]):
+                status, body = fetch(url)
                 rows.append((term, status, body, _dt.datetime.now(_dt.timezone.utc)))
                 if pause_seconds:
                     time.sleep(pause_seconds)

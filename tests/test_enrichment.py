@@ -38,10 +38,20 @@ def test_enrichment_never_drops_a_product(spark):
 
 
 def test_lookup_fetch_once_per_distinct_term(spark):
-    def fake_fetch(term):
-        return (200, '{"count": 1, "products": []}') if "Clay" in term else (None, None)
+    requested = []
+
+    def fake_fetch(url):
+        requested.append(url)
+        return (200, '{"count": 1, "products": []}') if "Clay" in url else (None, None)
 
     got = enrichment.lookup_fetch(catalog(spark), fetcher=fake_fetch, parallelism=2, pause_seconds=0).collect()
     assert sorted((r["term"], r["http_status"]) for r in got) == [
         ("Clay  Mask", 200), ("Lumo   Rose Cream", None), ("Lumo Rose Cream", None)]
     assert all(r["fetched_at"] is not None for r in got)
+
+
+def test_request_url_encodes_the_term(spark):
+    df = spark.createDataFrame([("Petal & Pine Crème 50ml",)], "term string")
+    url = df.select(enrichment.request_url("term")).collect()[0][0]
+    assert url == ("https://world.openfoodfacts.org/cgi/search.pl?search_terms=Petal+%26+Pine+Cr%C3%A8me+50ml"
+                   "&search_simple=1&action=process&json=1&page_size=1")
