@@ -1,13 +1,17 @@
 """Ready-to-run jobs: each reads the shop tables under `base_dir` and returns a DataFrame.
 
 Every function here has the signature `(spark, base_dir, **parameters)` and
-wires the table readers to one plan from `shoplens.plans`.  Parameters
+wires the table readers to one plan from `shoplens.plans`.  `base_dir` is a
+folder of Parquet tables, or `catalog:<database>` for tables prepared by
+`shoplens.sources.tables.write_bucketed_copy` (orders and lines bucketed by
+order id, so their joins need no shuffle).  Parameters
 default to the shop's reporting conventions: scores are computed for
 `REPORT_DATE`, the day after the order extract closes.
 
-Jobs that write tables (`constraint_audit`, `order_total_refresh`,
-`product_enrichment_run`, `shop_database_build`) write under a new folder of
-the shared checkpoint folder unless an output folder is given.
+Jobs that write tables (`cascade_delete`, `constraint_audit`,
+`order_total_refresh`, `product_enrichment_run`, `shop_database_build`)
+write under a new folder of the shared checkpoint folder unless an output
+folder is given.
 """
 
 from __future__ import annotations
@@ -20,9 +24,10 @@ from pyspark.sql import functions as F
 
 from shoplens.plans import approx, dashboard, enrichment, maintenance, quality, reports, rfm
 from shoplens.plans import snapshots
-from shoplens.plans.snapshots import read_scores
+from shoplens.plans.snapshots import conform_scores, read_scores
 from shoplens.session import work_dir
-from shoplens.sources.tables import ShopTables, table_path
+from shoplens.sources.schemas import ORDER_LINES
+from shoplens.sources.tables import CATALOG_PREFIX, ShopTables, open_tables, table_path
 
 # Scores and recency are computed as of the day after the order extract ends.
 REPORT_DATE = "2026-07-01"
@@ -31,7 +36,7 @@ AUDITED_TABLES = CORE_TABLES + ["rfm_snapshots"]
 
 
 def _tables(spark: SparkSession, base_dir: str) -> ShopTables:
-    return ShopTables(spark, base_dir)
+    return open_tables(spark, base_dir)
 
 
 def _raw(t: ShopTables, names: Sequence[str]) -> dict[str, DataFrame]:
@@ -168,6 +173,8 @@ def surrogate_keys(spark: SparkSession, base_dir: str, as_of: str | _dt.date = R
 
 
 def _scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    if base_dir.startswith(CATALOG_PREFIX):
+        return conform_scores(_tables(spark, base_dir).scores)
     return read_scores(spark, table_path(base_dir, "rfm_snapshots"))
 
 
@@ -322,11 +329,19 @@ def total_mismatch_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.total_mismatch_audit(t.orders, t.raw("order_lines"))
 
 
-def cascade_delete(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Surviving lines after deleting every cancelled order with its lines."""
+def cascade_delete(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Delete every cancelled order with its lines; returns the surviving lines.
+
+    The order and line tables without the deleted rows are written to
+    `out_dir/shop_orders` and `out_dir/order_lines`.
+    """
     t = _tables(spark, base_dir)
     deleted = maintenance.cancelled_order_keys(t.orders)
-    lines = maintenance.cascade_delete(t.orders, t.lines, deleted).lines
+    result = maintenance.cascade_delete(t.orders, t.lines, deleted)
+    out = out_dir or work_dir(spark, "cascade-delete")
+    result.orders.write.mode("overwrite").parquet(f"{out}/shop_orders")
+    result.lines.write.mode("overwrite").parquet(f"{out}/order_lines")
+    lines = spark.read.schema(ORDER_LINES).parquet(f"{out}/order_lines")
     return lines.select("line_id", "order_id", "product_id", "quantity", "unit_price")
 
 

@@ -78,3 +78,54 @@ class ShopTables:
     @property
     def scores(self) -> DataFrame:
         return self.raw("rfm_snapshots")
+
+
+# Tables joined on order_id, and the key their prepared copies are bucketed by.
+ORDER_KEYED = ("shop_orders", "order_lines")
+
+
+def write_bucketed_copy(
+    spark: SparkSession, base_dir: str, target_dir: str, database: str, buckets: int
+) -> None:
+    """Write de-duplicated orders and lines bucketed and sorted by order_id.
+
+    Each table becomes a catalog table `database.<name>` stored under
+    `target_dir/<name>`.  Jobs reading both through `ShopTables.from_catalog`
+    then join orders to lines, and de-duplicate them, without a shuffle: the
+    bucketing already places every order id in one known bucket of each
+    table.  Run it once per load; the other tables are copied as they are.
+    """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{target_dir}'")
+    source = ShopTables(spark, base_dir)
+    for name in TABLES:
+        writer = source.table(name).write.mode("overwrite").option(
+            "path", os.path.join(target_dir, name)
+        )
+        if name in ORDER_KEYED:
+            writer = writer.bucketBy(buckets, "order_id").sortBy("order_id")
+        writer.saveAsTable(f"{database}.{name}")
+
+
+class CatalogShopTables(ShopTables):
+    """Shop tables read from a catalog database written by `write_bucketed_copy`.
+
+    The prepared tables hold one row per key already; `table` still
+    de-duplicates whole rows, which on a bucketed table needs no shuffle.
+    """
+
+    def __init__(self, spark: SparkSession, database: str):
+        super().__init__(spark, base_dir="")
+        self.database = database
+
+    def raw(self, name: str) -> DataFrame:
+        return self.spark.table(f"{self.database}.{name}")
+
+
+CATALOG_PREFIX = "catalog:"
+
+
+def open_tables(spark: SparkSession, source: str) -> ShopTables:
+    """Shop tables from a folder of Parquet files, or `catalog:<database>` for prepared tables."""
+    if source.startswith(CATALOG_PREFIX):
+        return CatalogShopTables(spark, source[len(CATALOG_PREFIX):])
+    return ShopTables(spark, source)

@@ -50,7 +50,8 @@ def _norm(value):
     return value
 
 
-def _rows(df: pd.DataFrame) -> list[tuple]:
+def normalized_rows(df: pd.DataFrame) -> list[tuple]:
+    """Rows with values normalised for comparison (doubles to 6 places), sorted."""
     rows = [tuple(_norm(v) for v in row) for row in df.itertuples(index=False, name=None)]
     return sorted(rows, key=lambda r: tuple((x is None, str(x)) for x in r))
 
@@ -67,7 +68,7 @@ def compare(spark_df, sql: str, base_dir: str) -> list[str]:
     if list(got.columns) != list(expected.columns):
         problems.append(f"columns differ: {list(got.columns)} vs {list(expected.columns)}")
         return problems
-    a, b = _rows(got), _rows(expected)
+    a, b = normalized_rows(got), normalized_rows(expected)
     if len(a) != len(b):
         problems.append(f"row counts differ: spark {len(a)} vs sql {len(b)}")
     in_a, in_b = set(a), set(b)
