@@ -9,9 +9,9 @@ whereas joining first would send every copy of it to the task of its order.
 
 Scale notes.  Aggregations run partial-then-final, so a customer or product
 holding a large share of rows reaches the shuffle as one row per map task.
-Line-level work is joined to orders first (both hash-partitioned by order id,
-no skew since an order has few lines) and aggregated before any join with a
-hot dimension key.  Product categories are a fixed, tiny table and are
+Line-level work is joined to orders first (both hash-partitioned by order id;
+adaptive execution splits an order holding an outsized share of lines) and
+aggregated before any join with a hot dimension key.  Product categories are a fixed, tiny table and are
 broadcast explicitly; other dimension joins are left to adaptive execution,
 which broadcasts them when their runtime size is small and splits skewed
 partitions otherwise.  Top-k reports end in Spark's distributed top-k
