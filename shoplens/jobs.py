@@ -401,6 +401,11 @@ def cohort_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.cohort_revenue(t.orders, t.customers)
 
 
+def brand_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _tables(spark, base_dir)
+    return reports.brand_revenue(t.orders, t.raw("order_lines"), t.products)
+
+
 def segment_downgrades(
     spark: SparkSession, base_dir: str, from_date: str = "2026-05-01", to_date: str = "2026-06-01"
 ) -> DataFrame:

@@ -369,3 +369,31 @@ def cohort_revenue(orders: DataFrame, customers: DataFrame) -> DataFrame:
             F.coalesce(_money_sum("revenue"), _zero()).alias("revenue"),
         )
     )
+
+
+def brand_revenue(orders: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Units, revenue, products sold and orders per brand as stored (null is a brand).
+
+    Two aggregations over the same sales, joined on the (small) brand key:
+    per product, then per brand, for units, revenue and products sold; and
+    per (brand, order), then per brand, to count each order once per brand.
+    Every step aggregates partially before its shuffle.
+    """
+    brands = products.select("product_id", "brand")
+    sold = sales_lines(orders, lines).join(brands, "product_id")
+    per_product = sold.groupBy("brand", "product_id").agg(
+        F.sum("quantity").alias("units"), F.sum("amount").alias("revenue")
+    )
+    totals = per_product.groupBy("brand").agg(
+        F.sum("units").cast("long").alias("units"),
+        F.sum("revenue").cast(MONEY_SUM).alias("revenue"),
+        F.count(F.lit(1)).alias("product_count"),
+    )
+    order_counts = (
+        sold.select("brand", "order_id")
+        .distinct()
+        .groupBy("brand")
+        .agg(F.count(F.lit(1)).alias("order_count"))
+    )
+    joined = totals.join(order_counts, totals["brand"].eqNullSafe(order_counts["brand"]))
+    return joined.select(totals["brand"], "units", "revenue", "product_count", "order_count")
