@@ -39,6 +39,11 @@ def _tables(spark: SparkSession, base_dir: str) -> ShopTables:
     return open_tables(spark, base_dir)
 
 
+def _people(t: ShopTables, *columns: str) -> DataFrame:
+    """Customers with only the columns a job shows, one row per customer."""
+    return t.table("shop_customers", ["customer_id", *columns])
+
+
 def _raw(t: ShopTables, names: Sequence[str]) -> dict[str, DataFrame]:
     return {name: t.raw(name) for name in names}
 
@@ -58,29 +63,29 @@ def delivered_orders(
     spark: SparkSession, base_dir: str, status: str = "delivered", min_amount: str = "50.00"
 ) -> DataFrame:
     t = _tables(spark, base_dir)
-    return reports.delivered_orders(t.orders, t.customers, status, min_amount)
+    return reports.delivered_orders(t.orders, _people(t, "last_name", "first_name"), status, min_amount)
 
 
 def top_customers(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
     t = _tables(spark, base_dir)
-    return reports.top_customers(t.orders, t.customers, k)
+    return reports.top_customers(t.orders, _people(t, "last_name", "first_name", "city"), k)
 
 
 def repeat_customers(spark: SparkSession, base_dir: str, more_than: int = 3) -> DataFrame:
     t = _tables(spark, base_dir)
-    return reports.repeat_customers(t.orders, t.customers, more_than)
+    return reports.repeat_customers(t.orders, _people(t, "last_name", "first_name"), more_than)
 
 
 def city_product_sales(spark: SparkSession, base_dir: str) -> DataFrame:
     t = _tables(spark, base_dir)
     return reports.city_product_sales(
-        t.orders, t.raw("order_lines"), t.customers, t.products, t.categories
+        t.orders, t.raw("order_lines"), _people(t, "city"), t.products, t.categories
     )
 
 
 def above_average_customers(spark: SparkSession, base_dir: str) -> DataFrame:
     t = _tables(spark, base_dir)
-    return reports.above_average_customers(t.orders, t.customers)
+    return reports.above_average_customers(t.orders, _people(t, "last_name", "first_name", "city"))
 
 
 def product_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -112,7 +117,7 @@ def customer_first_last_order(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def city_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
     t = _tables(spark, base_dir)
-    return reports.city_revenue(t.orders, t.customers)
+    return reports.city_revenue(t.orders, _people(t, "city"))
 
 
 # ---------------------------------------------------------------------- RFM
@@ -124,12 +129,13 @@ def rfm_quantile(spark: SparkSession, base_dir: str, as_of: str | _dt.date = REP
 
 def rfm_ntile(spark: SparkSession, base_dir: str, as_of: str | _dt.date = REPORT_DATE) -> DataFrame:
     t = _tables(spark, base_dir)
-    return rfm.publish_rfm_view(rfm.rfm_ntile(t.orders, t.customers, as_of))
+    people = _people(t, "last_name", "first_name", "email", "city")
+    return rfm.publish_rfm_view(rfm.rfm_ntile(t.orders, people, as_of))
 
 
 def rfm_base(spark: SparkSession, base_dir: str, as_of: str | _dt.date = REPORT_DATE) -> DataFrame:
     t = _tables(spark, base_dir)
-    return rfm.rfm_base(t.orders, t.customers, as_of)
+    return rfm.rfm_base(t.orders, _people(t, "last_name", "first_name", "email"), as_of)
 
 
 def rfm_leaderboard(spark: SparkSession, base_dir: str, as_of: str | _dt.date = REPORT_DATE) -> DataFrame:
@@ -161,7 +167,7 @@ def score_distribution(spark: SparkSession, base_dir: str, as_of: str | _dt.date
 def segment_city_mix(spark: SparkSession, base_dir: str, as_of: str | _dt.date = REPORT_DATE) -> DataFrame:
     t = _tables(spark, base_dir)
     scores = rfm.rfm_quantile(t.orders, as_of)
-    return rfm.segment_city_mix(scores, t.customers)
+    return rfm.segment_city_mix(scores, _people(t, "city"))
 
 
 def surrogate_keys(spark: SparkSession, base_dir: str, as_of: str | _dt.date = REPORT_DATE) -> DataFrame:
@@ -256,7 +262,7 @@ def approx_monetary_quintiles(
 
 def approx_buyers_per_city(spark: SparkSession, base_dir: str) -> DataFrame:
     t = _tables(spark, base_dir)
-    return approx.approx_buyers_per_city(t.orders, t.customers)
+    return approx.approx_buyers_per_city(t.orders, _people(t, "city"))
 
 
 # --------------------------------------------------------------- enrichment
@@ -398,7 +404,7 @@ def constraint_audit(spark: SparkSession, base_dir: str, out_dir: str | None = N
 
 def cohort_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
     t = _tables(spark, base_dir)
-    return reports.cohort_revenue(t.orders, t.customers)
+    return reports.cohort_revenue(t.orders, _people(t, "signup_date"))
 
 
 def brand_revenue(spark: SparkSession, base_dir: str) -> DataFrame:

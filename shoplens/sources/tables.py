@@ -45,8 +45,17 @@ class ShopTables:
     def raw(self, name: str) -> DataFrame:
         return read_table(self.spark, self.base_dir, name)
 
-    def table(self, name: str) -> DataFrame:
-        return distinct_rows(self.raw(name))
+    def table(self, name: str, columns: list[str] | None = None) -> DataFrame:
+        """One row per key; with `columns` (which must include the key), only those columns.
+
+        Projecting before de-duplicating is exact because copies agree in
+        every column, and it lets the scan read, and the shuffle carry, only
+        the columns a job uses.
+        """
+        df = self.raw(name)
+        if columns:
+            df = df.select(*columns)
+        return distinct_rows(df)
 
     @property
     def customers(self) -> DataFrame:
