@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from shoplens.plans.enrichment import enrich_catalog, parse_attempts
 from shoplens.sources.schemas import LOOKUP_RESPONSES
@@ -50,8 +51,10 @@ class StreamingEnrichment:
     output_dir: str
     checkpoint_dir: str
     files_per_batch: int | None = None
+    trigger_interval: str | None = None
 
-    def run(self) -> None:
+    def run(self) -> list[StreamingQuery]:
+        """Store and parse arriving responses; by default what is available now, then stop."""
         raw = ChangelogSink(f"{self.output_dir}/responses")
         winners = ChangelogSink(f"{self.output_dir}/winners")
         reader = self.spark.readStream.schema(LOOKUP_RESPONSES)
@@ -59,24 +62,25 @@ class StreamingEnrichment:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         responses = reader.parquet(self.source_dir)
 
-        store = (
-            responses.writeStream.foreachBatch(raw.write)
-            .option("checkpointLocation", f"{self.checkpoint_dir}/responses")
-            .trigger(availableNow=True)
-            .start()
-        )
         best = parse_attempts(responses).groupBy("term").agg(
             F.max(F.struct(*_WINNER_FIELDS)).alias("best")
         )
-        update = (
-            best.writeStream.outputMode("update")
-            .foreachBatch(winners.write)
-            .option("checkpointLocation", f"{self.checkpoint_dir}/winners")
-            .trigger(availableNow=True)
-            .start()
-        )
-        store.awaitTermination()
-        update.awaitTermination()
+        writers = [
+            (responses.writeStream.foreachBatch(raw.write), "responses"),
+            (best.writeStream.outputMode("update").foreachBatch(winners.write), "winners"),
+        ]
+        queries = []
+        for writer, name in writers:
+            writer = writer.option("checkpointLocation", f"{self.checkpoint_dir}/{name}")
+            if self.trigger_interval:
+                writer = writer.trigger(processingTime=self.trigger_interval)
+            else:
+                writer = writer.trigger(availableNow=True)
+            queries.append(writer.start())
+        if not self.trigger_interval:
+            for query in queries:
+                query.awaitTermination()
+        return queries
 
     def stored_responses(self) -> DataFrame:
         return ChangelogSink(f"{self.output_dir}/responses").read(self.spark, LOOKUP_RESPONSES)

@@ -19,6 +19,7 @@ import datetime as _dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -53,9 +54,18 @@ def order_stream(spark: SparkSession, source_dir: str, files_per_batch: int | No
     return reader.parquet(source_dir)
 
 
-def _run(stream_writer, checkpoint_dir: str) -> None:
-    query = stream_writer.option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start()
+def _run(stream_writer, checkpoint_dir: str, interval: str | None = None) -> StreamingQuery:
+    """Start the query.  Without an interval: process what is available now and stop.
+
+    With an interval (such as "10 minutes") the query keeps running and one
+    micro-batch starts per interval; the running query is returned.
+    """
+    writer = stream_writer.option("checkpointLocation", checkpoint_dir)
+    if interval:
+        return writer.trigger(processingTime=interval).start()
+    query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
+    return query
 
 
 def _valid_distinct(orders: DataFrame) -> DataFrame:
@@ -82,13 +92,17 @@ class StreamingMeasures:
     output_dir: str
     checkpoint_dir: str
     files_per_batch: int | None = None
+    trigger_interval: str | None = None
 
     @property
     def sink(self) -> ChangelogSink:
         return ChangelogSink(f"{self.output_dir}/measures")
 
-    def run(self, on_batch=None) -> None:
-        """Process everything available now, then stop; safe to call again later."""
+    def run(self, on_batch=None) -> StreamingQuery:
+        """Process arriving orders; by default what is available now, then stop.
+
+        Safe to call again later: the checkpoint resumes where it stopped.
+        """
         sink = self.sink
 
         def write(batch: DataFrame, batch_id: int) -> None:
@@ -97,7 +111,11 @@ class StreamingMeasures:
                 on_batch(batch_id)
 
         updates = measure_updates(order_stream(self.spark, self.source_dir, self.files_per_batch))
-        _run(updates.writeStream.outputMode("update").foreachBatch(write), self.checkpoint_dir)
+        return _run(
+            updates.writeStream.outputMode("update").foreachBatch(write),
+            self.checkpoint_dir,
+            self.trigger_interval,
+        )
 
     def table(self) -> DataFrame:
         return self.sink.current(self.spark, MEASURES_SCHEMA, ["customer_id"])
@@ -121,14 +139,19 @@ class StreamingDailyRevenue:
     output_dir: str
     checkpoint_dir: str
     files_per_batch: int | None = None
+    trigger_interval: str | None = None
 
     @property
     def sink(self) -> ChangelogSink:
         return ChangelogSink(f"{self.output_dir}/daily")
 
-    def run(self) -> None:
+    def run(self) -> StreamingQuery:
         updates = daily_revenue_updates(order_stream(self.spark, self.source_dir, self.files_per_batch))
-        _run(updates.writeStream.outputMode("update").foreachBatch(self.sink.write), self.checkpoint_dir)
+        return _run(
+            updates.writeStream.outputMode("update").foreachBatch(self.sink.write),
+            self.checkpoint_dir,
+            self.trigger_interval,
+        )
 
     def table(self) -> DataFrame:
         return self.sink.current(self.spark, DAILY_SCHEMA, ["order_date"])
@@ -165,8 +188,9 @@ class OrderQuarantine:
     output_dir: str
     checkpoint_dir: str
     files_per_batch: int | None = None
+    trigger_interval: str | None = None
 
-    def run(self) -> None:
+    def run(self) -> StreamingQuery:
         clean_path = f"{self.output_dir}/clean"
         bad_path = f"{self.output_dir}/quarantine"
 
@@ -182,7 +206,7 @@ class OrderQuarantine:
             ["order_id"]
         )
         checked = order_reasons(stream, self.customers)
-        _run(checked.writeStream.foreachBatch(write), self.checkpoint_dir)
+        return _run(checked.writeStream.foreachBatch(write), self.checkpoint_dir, self.trigger_interval)
 
     def _read(self, name: str, schema: T.StructType) -> DataFrame:
         return ChangelogSink(f"{self.output_dir}/{name}").read(self.spark, schema).drop("batch")
@@ -214,10 +238,16 @@ class StreamingScores:
     checkpoint_dir: str
     as_of: str | _dt.date
     files_per_batch: int | None = None
+    trigger_interval: str | None = None
 
     def _measures(self) -> StreamingMeasures:
         return StreamingMeasures(
-            self.spark, self.source_dir, self.output_dir, self.checkpoint_dir, self.files_per_batch
+            self.spark,
+            self.source_dir,
+            self.output_dir,
+            self.checkpoint_dir,
+            self.files_per_batch,
+            self.trigger_interval,
         )
 
     def score(self, measures: DataFrame) -> DataFrame:
@@ -230,7 +260,12 @@ class StreamingScores:
         )
         return score_ranked(rank_measures(base)).select(*SCORE_COLUMNS, day.alias("snapshot_date"))
 
-    def run(self) -> None:
+    def run(self) -> StreamingQuery:
+        """Keep the scores current; every micro-batch re-ranks all buyers.
+
+        Ranking is global, so on large data give a `trigger_interval` that
+        batches many arriving files into one re-scoring.
+        """
         measures = self._measures()
         scores_path = f"{self.output_dir}/scores"
 
@@ -239,7 +274,7 @@ class StreamingScores:
                 f"{scores_path}/batch={batch_id}"
             )
 
-        measures.run(on_batch=rescore)
+        return measures.run(on_batch=rescore)
 
     def table(self) -> DataFrame:
         rows = ChangelogSink(f"{self.output_dir}/scores").read(self.spark, _SCORE_SCHEMA)
