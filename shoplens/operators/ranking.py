@@ -145,13 +145,3 @@ def ranks_per_measure(
         pivoted = pivoted.join(df.select(key, *others), key)
     return pivoted
 
-
-def materialize(df: DataFrame) -> DataFrame:
-    """Write `df` once to the reliable checkpoint folder and read it from there.
-
-    For a small derived table that several parts of one plan read (a
-    scalar subquery and the main query, say), so the expensive work behind
-    it runs once.
-    """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.orders import is_valid_order, line_amount, normalized_status
 from shoplens.functions.text import folded
-from shoplens.operators.ranking import materialize
+from shoplens.operators.checkpoints import materialize
 from shoplens.sources.schemas import MONEY_SUM
 
 
