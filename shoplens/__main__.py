@@ -2,10 +2,13 @@
 
     python -m shoplens rfm_quantile /data/shop --show 20
     python -m shoplens city_revenue /data/shop --output /data/reports/city_revenue
+    python -m shoplens daily_run /data/shop --param table_path=/data/rfm_results
 
 The job name is any function of `shoplens.jobs`; the folder holds the shop
-tables.  `--output` writes the result as Parquet (overwriting), otherwise the
-first rows are printed.
+tables.  `--param name=value` passes a job parameter (whole numbers as integers,
+anything else as text).  `--output`
+writes the result as Parquet (overwriting), otherwise the first rows are
+printed.
 """
 
 from __future__ import annotations
@@ -32,10 +35,16 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--output", help="write the result here as Parquet")
     parser.add_argument("--show", type=int, default=20, help="rows to print without --output")
     parser.add_argument("--master", help="Spark master, e.g. local[*]; the cluster's by default")
+    parser.add_argument("--param", action="append", default=[], metavar="NAME=VALUE",
+                        help="a job parameter; repeat for several")
     args = parser.parse_args(argv)
+    params = {}
+    for item in args.param:
+        name, value = item.split("=", 1)
+        params[name] = int(value) if value.lstrip("-").isdigit() else value
 
     spark = build_session(f"shoplens-{args.job}", master=args.master)
-    result = getattr(jobs, args.job)(spark, args.base_dir)
+    result = getattr(jobs, args.job)(spark, args.base_dir, **params)
     if args.output:
         result.write.mode("overwrite").parquet(args.output)
     else:

@@ -16,6 +16,15 @@ def test_cli_writes_a_job_result(spark, data_root, scratch):
     assert spark.read.parquet(out).count() == 10
 
 
+def test_cli_passes_job_parameters(spark, data_root, scratch):
+    out = f"{scratch}/status"
+    main(["delivered_orders", str(data_root / "sf0.001"), "--param", "status=shipped",
+          "--param", "min_amount=100.00", "--output", out])
+    rows = spark.read.parquet(out).collect()
+    assert rows and all(r["status"].strip().lower() == "shipped" for r in rows)
+    assert all(r["total_amount"] > 100 for r in rows)
+
+
 def test_upsert_statement_updates_measures_and_keeps_keys():
     sql = score_upsert_statement("rfm_results", "rfm_results_staging")
     assert sql.startswith("INSERT INTO rfm_results (customer_id, snapshot_date, recency")
