@@ -412,6 +412,14 @@ def brand_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.brand_revenue(t.orders, t.raw("order_lines"), t.products)
 
 
+def win_back_candidates(
+    spark: SparkSession, base_dir: str, as_of: str | _dt.date = REPORT_DATE, min_days: int = 90
+) -> DataFrame:
+    t = _tables(spark, base_dir)
+    people = _people(t, "last_name", "first_name", "email")
+    return dashboard.win_back_candidates(_scores(spark, base_dir), t.orders, people, as_of, min_days)
+
+
 def segment_downgrades(
     spark: SparkSession, base_dir: str, from_date: str = "2026-05-01", to_date: str = "2026-06-01"
 ) -> DataFrame:
