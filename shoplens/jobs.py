@@ -407,6 +407,11 @@ def cohort_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.cohort_revenue(t.orders, _people(t, "signup_date"))
 
 
+def basket_size_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _tables(spark, base_dir)
+    return reports.basket_size_trend(t.orders, t.raw("order_lines"))
+
+
 def brand_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
     t = _tables(spark, base_dir)
     return reports.brand_revenue(t.orders, t.raw("order_lines"), t.products)

@@ -397,3 +397,25 @@ def brand_revenue(orders: DataFrame, lines: DataFrame, products: DataFrame) -> D
     )
     joined = totals.join(order_counts, totals["brand"].eqNullSafe(order_counts["brand"]))
     return joined.select(totals["brand"], "units", "revenue", "product_count", "order_count")
+
+
+def basket_size_trend(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """Mean lines, units and stored amount per valid order, per calendar month.
+
+    Lines are counted per order first (an order without lines counts as
+    zero lines and zero units), then orders are averaged per month.
+    """
+    per_order = sales_lines(orders, lines).groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("_lines"), F.sum("quantity").alias("_units")
+    )
+    valid = valid_orders(orders).select("order_id", "order_date", "total_amount")
+    return (
+        valid.join(per_order, "order_id", "left")
+        .groupBy(F.trunc("order_date", "month").alias("month"))
+        .agg(
+            F.count(F.lit(1)).alias("order_count"),
+            F.avg(F.coalesce("_lines", F.lit(0)).cast("double")).alias("avg_lines"),
+            F.avg(F.coalesce("_units", F.lit(0)).cast("double")).alias("avg_units"),
+            F.avg(F.col("total_amount").cast("double")).alias("avg_amount"),
+        )
+    )
