@@ -31,9 +31,9 @@ def _norm(value):
     if isinstance(value, float):
         if math.isnan(value):
             return None
-        return round(value, 6)
+        return value
     if isinstance(value, decimal.Decimal):
-        return round(float(value), 6)
+        return float(value)
     if isinstance(value, bool):
         return value
     if isinstance(value, int):
@@ -50,10 +50,27 @@ def _norm(value):
     return value
 
 
+def _sort_key(row: tuple) -> tuple:
+    return tuple((x is None, f"{x:.3f}" if isinstance(x, float) else str(x)) for x in row)
+
+
 def normalized_rows(df: pd.DataFrame) -> list[tuple]:
-    """Rows with values normalised for comparison (doubles to 6 places), sorted."""
+    """Rows with values normalised for comparison, in a canonical order."""
     rows = [tuple(_norm(v) for v in row) for row in df.itertuples(index=False, name=None)]
-    return sorted(rows, key=lambda r: tuple((x is None, str(x)) for x in r))
+    return sorted(rows, key=_sort_key)
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def same_rows(a: list[tuple], b: list[tuple]) -> bool:
+    """Equal row lists, doubles compared with a relative tolerance of 1e-9."""
+    return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
 
 
 def spark_rows(df) -> pd.DataFrame:
@@ -69,6 +86,8 @@ def compare(spark_df, sql: str, base_dir: str) -> list[str]:
         problems.append(f"columns differ: {list(got.columns)} vs {list(expected.columns)}")
         return problems
     a, b = normalized_rows(got), normalized_rows(expected)
+    if same_rows(a, b):
+        return problems
     if len(a) != len(b):
         problems.append(f"row counts differ: spark {len(a)} vs sql {len(b)}")
     in_a, in_b = set(a), set(b)

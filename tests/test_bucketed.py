@@ -5,7 +5,7 @@ import uuid
 
 import pytest
 
-from oracle import normalized_rows, spark_rows
+from oracle import normalized_rows, same_rows, spark_rows
 from plans import plan_text
 from shoplens import jobs
 from shoplens.sources.tables import write_bucketed_copy
@@ -26,7 +26,7 @@ def catalog(spark, data_root, tmp_path_factory):
 def test_same_rows(spark, data_root, catalog, name):
     by_path = normalized_rows(spark_rows(getattr(jobs, name)(spark, str(data_root / "odd"))))
     by_catalog = normalized_rows(spark_rows(getattr(jobs, name)(spark, catalog)))
-    assert by_path == by_catalog
+    assert same_rows(by_path, by_catalog)
 
 
 def test_order_line_join_without_shuffle(spark, catalog):
