@@ -39,6 +39,11 @@ def _tables(spark: SparkSession, base_dir: str) -> ShopTables:
     return open_tables(spark, base_dir)
 
 
+def _orders(t: ShopTables, *columns: str) -> DataFrame:
+    """Orders with only the columns a job reads, one row per order."""
+    return t.table("shop_orders", ["order_id", *columns])
+
+
 def _people(t: ShopTables, *columns: str) -> DataFrame:
     """Customers with only the columns a job shows, one row per customer."""
     return t.table("shop_customers", ["customer_id", *columns])
@@ -68,12 +73,14 @@ def delivered_orders(
 
 def top_customers(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
     t = _tables(spark, base_dir)
-    return reports.top_customers(t.orders, _people(t, "last_name", "first_name", "city"), k)
+    orders = _orders(t, "customer_id", "total_amount", "status")
+    return reports.top_customers(orders, _people(t, "last_name", "first_name", "city"), k)
 
 
 def repeat_customers(spark: SparkSession, base_dir: str, more_than: int = 3) -> DataFrame:
     t = _tables(spark, base_dir)
-    return reports.repeat_customers(t.orders, _people(t, "last_name", "first_name"), more_than)
+    orders = _orders(t, "customer_id", "total_amount", "status")
+    return reports.repeat_customers(orders, _people(t, "last_name", "first_name"), more_than)
 
 
 def city_product_sales(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -85,7 +92,8 @@ def city_product_sales(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def above_average_customers(spark: SparkSession, base_dir: str) -> DataFrame:
     t = _tables(spark, base_dir)
-    return reports.above_average_customers(t.orders, _people(t, "last_name", "first_name", "city"))
+    orders = _orders(t, "customer_id", "total_amount", "status")
+    return reports.above_average_customers(orders, _people(t, "last_name", "first_name", "city"))
 
 
 def product_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -103,7 +111,7 @@ def monthly_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def status_breakdown(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.status_breakdown(_tables(spark, base_dir).orders)
+    return reports.status_breakdown(_orders(_tables(spark, base_dir), "total_amount", "status"))
 
 
 def product_sales_rank(spark: SparkSession, base_dir: str, k: int = 20) -> DataFrame:
@@ -112,12 +120,14 @@ def product_sales_rank(spark: SparkSession, base_dir: str, k: int = 20) -> DataF
 
 
 def customer_first_last_order(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.customer_first_last_order(_tables(spark, base_dir).orders)
+    return reports.customer_first_last_order(
+        _orders(_tables(spark, base_dir), "customer_id", "order_date", "status")
+    )
 
 
 def city_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
     t = _tables(spark, base_dir)
-    return reports.city_revenue(t.orders, _people(t, "city"))
+    return reports.city_revenue(_orders(t, "customer_id", "total_amount", "status"), _people(t, "city"))
 
 
 # ---------------------------------------------------------------------- RFM

@@ -12,7 +12,8 @@ def test_scoring_has_no_python_and_ranks_by_range(spark, data_root):
 
 def test_reports_read_only_needed_columns(spark, data_root):
     text = plan_text(jobs.top_customers(spark, str(data_root / "sf0.001")))
-    assert "ReadSchema: struct<order_id:bigint,customer_id:bigint,order_date:date,total_amount:decimal(10,2),status:string>" in text
+    assert "ReadSchema: struct<order_id:bigint,customer_id:bigint,total_amount:decimal(10,2),status:string>" in text
+    assert "ReadSchema: struct<customer_id:bigint,last_name:string,first_name:string,city:string>" in text
     assert "TakeOrderedAndProject" in text
 
 
