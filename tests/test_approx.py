@@ -43,3 +43,17 @@ def test_percentiles_within_rank_tolerance(spark, data_root):
             ranks = [i + 1 for i, v in enumerate(values) if v == float(got[segment][col])]
             assert min(abs(r - q * n) for r in ranks) <= max(1, 0.01 * n)
         assert got[segment]["row_count"] == n
+
+
+def test_quintiles_on_tiny_inputs_stay_in_range(spark):
+    import datetime as dt
+    from decimal import Decimal
+
+    from shoplens.sources.schemas import ORDERS
+
+    for n in (1, 2, 3, 7):
+        rows = [(i, i, dt.date(2026, 6, 1), Decimal(10 * i), "delivered") for i in range(1, n + 1)]
+        got = approx.approx_monetary_quintiles(spark.createDataFrame(rows, ORDERS), "2026-07-01")
+        scores = [r["m_score"] for r in got.orderBy("monetary").collect()]
+        assert len(scores) == n
+        assert scores == sorted(scores) and all(1 <= s <= 5 for s in scores)
