@@ -75,6 +75,20 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def ensure_workers_import(spark: SparkSession) -> None:
+    """Let a local session's Python workers import this library from where it lies.
+
+    The workers start in another folder than this process may have.  On a
+    cluster the library is installed on every machine, and nothing is changed.
+    """
+    sc = spark.sparkContext
+    if sc.master.startswith("local"):
+        root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+        paths = [p for p in sc.environment.get("PYTHONPATH", "").split(os.pathsep) if p]
+        if root not in paths:
+            sc.environment["PYTHONPATH"] = os.pathsep.join([root, *paths])
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the shared checkpoint folder."""
     root = ensure_checkpoint_dir(spark)
