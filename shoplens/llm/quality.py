@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.llm.sizes import broadcast_if_small
+from shoplens.operators.checkpoints import materialize
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
@@ -132,8 +133,11 @@ def judge_documents(measured: DataFrame, max_host_rate: float = MAX_HOST_RATE) -
     """Join the hosts' verdicts back to `measured` (see `measure_documents`): adds host_rate and kept.
 
     A document is kept if it passed the base rules and its host's shrunk rate
-    of failures is at most `max_host_rate`.
+    of failures is at most `max_host_rate`.  `measured` is written out first:
+    the hosts' rates and the documents need it, and a filter on the result must
+    not be moved into the measuring, where it would repeat the work.
     """
+    measured = materialize(measured)
     rates = broadcast_if_small(host_rates(measured).select(F.col("host").alias("_host"), "host_rate"))
     return (
         measured.join(rates, F.col("host").eqNullSafe(F.col("_host")))

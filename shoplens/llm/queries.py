@@ -12,7 +12,6 @@ from shoplens.llm.packing import pack_documents
 from shoplens.llm.quality import MEASURES, judge_documents, measure_documents
 from shoplens.llm.token_store import read_token_store, with_ids_crc32, write_token_store
 from shoplens.llm.tokenizing import tokenizer_file
-from shoplens.operators.checkpoints import materialize
 from shoplens.session import ensure_workers_import, work_dir
 
 END_ID = 2
@@ -49,7 +48,7 @@ def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document's quality measures and verdict, with those of its source as the host."""
     measured = measure_documents(_table(spark, base_dir, "documents")).drop("document")
-    judged = judge_documents(materialize(measured))
+    judged = judge_documents(measured)
     return judged.select("doc_id", *MEASURES, "base_failed", "kept", "host", "host_rate")
 
 
