@@ -5,17 +5,29 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplens.llm.chat import format_conversations, transcript_digests
 from shoplens.llm.language import fit_languages, predict_language
+from shoplens.llm.licenses import scan_licenses
 from shoplens.llm.mixing import mix_sources
 from shoplens.llm.near_duplicates import near_duplicates
 from shoplens.llm.packing import pack_documents
 from shoplens.llm.quality import MEASURES, judge_documents, measure_documents
 from shoplens.llm.token_store import read_token_store, with_ids_crc32, write_token_store
 from shoplens.llm.tokenizing import tokenizer_file
+from shoplens.llm.url_filter import SiteRule, judge_urls
 from shoplens.session import ensure_workers_import, work_dir
 
 END_ID = 2
 
+# What is known about some sites: which parts of them to take and which not.
+SITE_RULES = [
+    SiteRule("allow", "org/"),
+    SiteRule("block", "example.org/es/"),
+    SiteRule("block", "example.org/en/1"),
+    SiteRule("allow", "com/fr/"),
+    SiteRule("block", "com/de/"),
+]
+
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     ensure_workers_import(spark)
@@ -73,3 +85,20 @@ def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
 def duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document's near-duplicate component and whether it is the one to keep."""
     return near_duplicates(_table(spark, base_dir, "documents"))
+
+
+def license_scan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The licences that every document names."""
+    return scan_licenses(_table(spark, base_dir, "documents"))
+
+
+def url_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every page's URL judged by site rules or by models learned from them."""
+    return judge_urls(_table(spark, base_dir, "pages"), SITE_RULES)
+
+
+def chat_transcripts(conversations: DataFrame) -> DataFrame:
+    """Whole messages (conv_id, turn, role, text) as a log, formatted and read back."""
+    ensure_workers_import(conversations.sparkSession)
+    log = conversations.withColumns({"seq": F.col("turn"), "kind": F.lit("message")})
+    return transcript_digests(format_conversations(log))
