@@ -28,6 +28,17 @@ def job_names() -> list[str]:
     )
 
 
+def job_parameters(job: str, items: list[str]) -> dict[str, object]:
+    """NAME=VALUE texts as the job's arguments; where it takes a list, commas separate the values."""
+    accepted, params = inspect.signature(getattr(jobs, job)).parameters, {}
+    for item in items:
+        name, text = item.split("=", 1)
+        values = [int(v) if v.lstrip("-").isdigit() else v for v in text.split(",")]
+        is_list = name in accepted and "Sequence" in str(accepted[name].annotation)
+        params[name] = values if is_list else int(text) if text.lstrip("-").isdigit() else text
+    return params
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="python -m shoplens", description=__doc__.splitlines()[0])
     parser.add_argument("job", choices=job_names())
@@ -36,13 +47,9 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--show", type=int, default=20, help="rows to print without --output")
     parser.add_argument("--master", help="Spark master, e.g. local[*]; the cluster's by default")
     parser.add_argument("--param", action="append", default=[], metavar="NAME=VALUE",
-                        help="a job parameter; repeat for several")
+                        help="a job parameter; repeat for several; commas separate a list's values")
     args = parser.parse_args(argv)
-    params = {}
-    for item in args.param:
-        name, value = item.split("=", 1)
-        params[name] = int(value) if value.lstrip("-").isdigit() else value
-
+    params = job_parameters(args.job, args.param)
     spark = build_session(f"shoplens-{args.job}", master=args.master)
     result = getattr(jobs, args.job)(spark, args.base_dir, **params)
     if args.output:

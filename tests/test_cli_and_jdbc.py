@@ -30,3 +30,11 @@ def test_upsert_statement_updates_measures_and_keeps_keys():
     assert sql.startswith("INSERT INTO rfm_results (customer_id, snapshot_date, recency")
     assert "FROM rfm_results_staging ON DUPLICATE KEY UPDATE recency = VALUES(recency)" in sql
     assert "customer_id = VALUES" not in sql and "snapshot_date = VALUES" not in sql
+
+
+def test_command_line_lists():
+    from shoplens.__main__ import job_parameters
+
+    items = ["segments=Champions,Loyaux", "recency_range=0,180"]
+    assert job_parameters("filtered_scores", items) == {"segments": ["Champions", "Loyaux"], "recency_range": [0, 180]}
+    assert job_parameters("filtered_scores", ["segments=Champions"]) == {"segments": ["Champions"]}
