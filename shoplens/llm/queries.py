@@ -12,6 +12,7 @@ from shoplens.llm.mixing import mix_sources
 from shoplens.llm.near_duplicates import near_duplicates
 from shoplens.llm.packing import pack_documents
 from shoplens.llm.quality import MEASURES, judge_documents, measure_documents
+from shoplens.llm.search import search_documents
 from shoplens.llm.token_store import read_token_store, with_ids_crc32, write_token_store
 from shoplens.llm.tokenizing import tokenizer_file
 from shoplens.llm.url_filter import SiteRule, judge_urls
@@ -87,6 +88,12 @@ def duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     return near_duplicates(_table(spark, base_dir, "documents"))
 
 
+def similar_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten best matches among all documents for the whole text of every twentieth id."""
+    docs = _table(spark, base_dir, "documents")
+    return search_documents(docs, docs.where("doc_id % 20 = 0").withColumnRenamed("doc_id", "query_id"))
+
+
 def license_scan(spark: SparkSession, base_dir: str) -> DataFrame:
     """The licences that every document names."""
     return scan_licenses(_table(spark, base_dir, "documents"))

@@ -50,12 +50,11 @@ def _word_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts, mixed((sums[ends] - sums[starts]) * _UNPOWER[starts] + (ends - starts).astype(np.uint64))
 
 
-def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
-    """The set of each text's five-word shingles, as sorted distinct hashes.
+def word_slices(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The hashes of all words of some consecutive texts, and where each text's words begin and end.
 
-    Words are runs of anything but ASCII white space, with A-Z as a-z.  A text
-    of one to four words has its whole sequence as the only shingle; without
-    words, or if null, its set is empty.
+    Words are runs of anything but ASCII white space, with A-Z as a-z; a null
+    text has none.
     """
     texts = texts.cast(pa.large_string()).fill_null("")
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
@@ -70,7 +69,17 @@ def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
         at = np.arange(int(bounds[-1])) + np.repeat(np.arange(last - first), np.diff(bounds))
         data[at] = everything[offsets[first] : offsets[last]]
         starts, words = _word_hashes(data)
-        edges = np.searchsorted(starts, bounds + np.arange(last - first + 1))
+        yield words, np.searchsorted(starts, bounds + np.arange(last - first + 1))
+        first = last
+
+
+def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
+    """The set of each text's five-word shingles, as sorted distinct hashes.
+
+    A text of one to four words has its whole sequence as the only shingle;
+    without words, or if null, its set is empty.
+    """
+    for words, edges in word_slices(texts):
         runs = max(len(words) - SHINGLE_WORDS + 1, 0)
         shingles = np.zeros(runs, np.uint64)
         for i in range(SHINGLE_WORDS):
@@ -84,4 +93,3 @@ def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
                 yield mixed(np.array([short.sum() + np.uint64(end - begin)], np.uint64))
             else:
                 yield np.zeros(0, np.uint64)
-        first = last
