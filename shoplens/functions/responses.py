@@ -9,7 +9,8 @@ Rules: an attempt succeeds when its HTTP status is 2xx and its body is a JSON
 object.  A failed attempt has no grades and a match count of 0.  On success
 the count is the top-level "count" when it is an integer, else 0; the grades
 are the first product's two grade strings, null when absent.  Later products
-are ignored.
+are ignored.  A body that repeats a member name is read (the last one counts)
+in sessions that allow it, as those of `shoplens.session` do.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
+END_MARK = "end of body"
 JSON_OBJECT_START = r"^[ \t\n\r]*\{"
 
 
@@ -26,8 +28,15 @@ def _type_of(variant: Column, path: str) -> Column:
 
 
 def parsed_body(body: Column | str = "body") -> Column:
+    """The body's one JSON value; null for broken JSON or anything but white space after the value.
+
+    The parser ignores text after the first value.  As part of an array that
+    ends with a known mark, the body must be complete for the mark to follow.
+    """
     col = F.col(body) if isinstance(body, str) else body
-    return F.try_parse_json(col)
+    marked = F.try_parse_json(F.concat(F.lit("["), col, F.lit(f', "{END_MARK}"]')))
+    complete = F.try_variant_get(marked, "$[1]", "string") == END_MARK
+    return F.when(complete, F.try_variant_get(marked, "$[0]", "variant"))
 
 
 def is_success(http_status: Column, body: Column, variant: Column) -> Column:

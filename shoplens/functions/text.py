@@ -29,7 +29,7 @@ def search_term(brand: Column | str = "brand", name: Column | str = "name") -> C
     """Brand, one space, name, with the whole trimmed; the name alone without a brand.
 
     Trimming follows Python's `str.strip()`: any leading or trailing white
-    space, not only blanks.
+    space, no-break and other Unicode spaces included.
     """
     joined = F.concat_ws(" ", _c(brand), _c(name))
-    return F.regexp_replace(joined, r"^\s+|\s+$", "")
+    return F.regexp_replace(joined, r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+$", "")

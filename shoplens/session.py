@@ -17,7 +17,8 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 # Settings that matter for these jobs at any scale: adaptive execution
 # re-plans joins and partition counts from runtime sizes and splits skewed
-# join partitions; the session time zone keeps date arithmetic stable;
+# join partitions; the session time zone keeps date arithmetic stable; JSON
+# bodies may repeat a member name;
 # streaming state (every order id seen, per-key aggregates) lives in RocksDB
 # on local disk with changelog checkpoints instead of the executor heap.
 RECOMMENDED_CONF = {
@@ -25,6 +26,7 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

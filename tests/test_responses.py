@@ -5,6 +5,7 @@ All response bodies here are made up for the test.
 
 import datetime as dt
 
+from shoplens.functions.text import search_term
 from shoplens.plans.enrichment import parse_responses
 from shoplens.sources.schemas import LOOKUP_RESPONSES
 
@@ -67,3 +68,20 @@ def test_latest_attempt_wins_and_success_breaks_ties(spark):
     assert got["retry"] == (200, "a", "a", 1)
     assert got["regressed"] == (None, None, None, 0)
     assert got["tie"] == (200, "c", "c", 3)
+
+
+def test_the_whole_body_is_one_object(spark):
+    got = parse(spark, [
+        ("tail", 200, '{"count": 3, "products": []}</html>', T0),
+        ("closed", 200, '{"count": 3}] x', T0),
+        ("two", 200, '{"count": 3}, {"count": 4}', T0),
+        ("spaces", 200, ' {"count": 3}\n', T0),
+        ("repeated", 200, '{"count": 3, "count": 4}', T0),
+    ])
+    assert {term: row[3] for term, row in got.items()} == {
+        "tail": 0, "closed": 0, "two": 0, "spaces": 3, "repeated": 4}
+
+
+def test_search_terms_lose_all_outer_white_space(spark):
+    df = spark.createDataFrame([("\u00a0 Brand", "Name\u2003\x1c"), (None, "\tA\u00a0b ")], "brand string, name string")
+    assert [r[0] for r in df.select(search_term()).collect()] == ["Brand Name", "A\u00a0b"]
