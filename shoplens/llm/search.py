@@ -30,10 +30,10 @@ from shoplens.operators.checkpoints import materialize
 
 SATURATION = 1.2
 LENGTH_SHARE = 0.75
-# Distinct words, summed over documents, that one shard's index holds: about 0.5 GB while it is built.
-SHARD_WORDS = 8_000_000
-BLOCK_DOCS = 32
-FIRST_BLOCKS = 8
+# Distinct words, summed over documents, that one shard's index holds: about 0.4 GB while it is built.
+SHARD_WORDS = 5_000_000
+BLOCK_DOCS = 256
+FIRST_BLOCKS = 4
 # Bounds and scores are summed in different orders; this covers the difference.
 ROUNDING = 1 - 1e-9
 
@@ -76,7 +76,13 @@ class ShardIndex:
     """An inverted index of some documents, with the highest impact per word and block."""
 
     def __init__(
-        self, ids: np.ndarray, lengths: np.ndarray, sizes: np.ndarray, words: np.ndarray, counts: np.ndarray
+        self,
+        ids: np.ndarray,
+        lengths: np.ndarray,
+        sizes: np.ndarray,
+        words: np.ndarray,
+        counts: np.ndarray,
+        block_docs: int = BLOCK_DOCS,
     ) -> None:
         """`lengths` are relative to the mean; `words` and `counts` hold `sizes` entries per document."""
         firsts = np.cumsum(sizes) - sizes
@@ -89,7 +95,7 @@ class ShardIndex:
         words, self.docs = words[by_word], docs[by_word]
         flat = SATURATION * (1 - LENGTH_SHARE + LENGTH_SHARE * np.repeat(lengths, sizes))
         self.impacts = (counts * (SATURATION + 1) / (counts + flat))[by_word]
-        blocks = self.docs // BLOCK_DOCS
+        blocks = self.docs // block_docs
         new_word = np.r_[True, words[1:] != words[:-1]]
         new_entry = new_word | np.r_[True, blocks[1:] != blocks[:-1]]
         starts = np.flatnonzero(new_entry)
@@ -136,6 +142,13 @@ def _flat(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
     return np.diff(lists.offsets.to_numpy()), lists.flatten().to_numpy()
 
 
+def _build(parts: list[pa.RecordBatch], mean: float) -> ShardIndex:
+    ids, lengths = (np.concatenate([p.column(c).to_numpy() for p in parts]) for c in ("id", "n_words"))
+    lists = [(*_flat(p.column("words")), _flat(p.column("counts"))[1]) for p in parts]
+    parts.clear()
+    return ShardIndex(ids, lengths / mean, *(np.concatenate(x) for x in zip(*lists, strict=True)))
+
+
 def _answer(index: ShardIndex, queries: pa.RecordBatch, k: int) -> pa.RecordBatch:
     sizes, words = _flat(queries.column("words"))
     _, weights = _flat(queries.column("weights"))
@@ -200,10 +213,7 @@ def search_documents(docs: DataFrame, queries: DataFrame, k: int = 10, shard_wor
                 parts.append(batch.slice(0, n_docs))
             if n_docs < len(batch):
                 if parts:
-                    ids, lengths = (np.concatenate([p.column(c).to_numpy() for p in parts]) for c in ("id", "n_words"))
-                    lists = [(*_flat(p.column("words")), _flat(p.column("counts"))[1]) for p in parts]
-                    parts = []
-                    index = ShardIndex(ids, lengths / mean, *(np.concatenate(x) for x in zip(*lists, strict=True)))
+                    index = _build(parts, mean)
                 if index:
                     yield _answer(index, batch.slice(n_docs), k)
 
