@@ -6,12 +6,14 @@ and stand for one node of the graph from then on, however many copies there
 are.  Different sets meet in trees: a tree first branches by one of their
 minwise tokens (for a random order of all shingles, a set's first one), which
 similar sets share with a probability equal to their similarity.  A branch
-with many sets branches again by further tokens that its own path selects,
-until it is small enough to compare all of it.  Several independent trees make
-a missed link improbable.
-
-Comparisons in a branch estimate similarity from the minwise tokens and pass
-on candidates, which are confirmed on the full sets.  In the first pass a
+with many sets branches again by a further token that its own path selects,
+until it is small enough to compare all of it, or until branching no longer
+parts its sets because they are near copies of each other.  Independent trees
+make a missed link improbable.
+
+Comparisons in a branch estimate similarity from fingerprints (the smallest
+shingle in each of many hash ranges) and pass on candidates, which are
+confirmed on the full sets.  In the first pass a
 branch passes on only the links of its maximum spanning forest, so a family of
 thousands of near copies costs thousands of confirmations, not millions.  The
 second pass compares what is still unconnected in the same branch, completely.
@@ -32,14 +34,15 @@ from shoplens.operators.checkpoints import materialize
 
 SIMILAR_PERCENT = 85
 TOKENS = 64
-TREES = 6
-BRANCHES = 2
+TREES = 10
 LEVELS = 4
 SMALL_BRANCH = 64
 # Larger branches left after the last level are compared in parts of this size.
 PART_SETS = 1024
-# Five standard errors below the threshold, for an estimate from TOKENS tokens.
-LEAST_ESTIMATE = 0.85 - 5 * (0.85 * 0.15 / TOKENS) ** 0.5
+_RANGE_BITS = 9
+RANGES = 1 << _RANGE_BITS
+# How far an estimate may lie below the threshold.
+STANDARD_ERRORS = 5
 
 _random = np.random.default_rng(850)
 _FLIP = _random.integers(0, 2**63, TOKENS, dtype=np.uint64)
@@ -57,8 +60,17 @@ def _minwise(sets: list[np.ndarray]) -> np.ndarray:
     return tokens
 
 
+def _fingerprint(members: np.ndarray) -> bytes:
+    """For each range of hashes, one byte of the smallest of the sorted `members` in it; 0 if there is none."""
+    ranges = (members >> np.uint64(64 - _RANGE_BITS)).astype(np.int64)
+    smallest = np.flatnonzero(np.diff(ranges, prepend=-1))
+    found = np.zeros(RANGES, np.uint8)
+    found[ranges[smallest]] = members[smallest] % np.uint64(255) + np.uint64(1)
+    return found.tobytes()
+
+
 def sketch_documents(docs: DataFrame) -> DataFrame:
-    """doc_id, n_shingles, a 128-bit checksum of the set (low, high) and its minwise tokens."""
+    """doc_id, n_shingles, a 128-bit checksum of the set (low, high), its minwise tokens and fingerprint."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
@@ -74,12 +86,13 @@ def sketch_documents(docs: DataFrame) -> DataFrame:
                         pa.array(np.array([s.sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64)),
                         pa.array(np.array([mixed(s).sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64)),
                         pa.array([next(tokens).view(np.int32) if len(s) else None for s in sets], pa.list_(pa.int32())),
+                        pa.array([_fingerprint(s) if len(s) else None for s in sets], pa.binary()),
                     ],
-                    names=["doc_id", "n_shingles", "low", "high", "tokens"],
+                    names=["doc_id", "n_shingles", "low", "high", "tokens", "fingerprint"],
                 )
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        sketch, "doc_id long, n_shingles long, low long, high long, tokens array<int>"
+        sketch, "doc_id long, n_shingles long, low long, high long, tokens array<int>, fingerprint binary"
     )
 
 
@@ -89,60 +102,69 @@ def _branch(path: Column, choice: Column) -> Column:
 
 
 def small_branches(sets: DataFrame) -> DataFrame:
-    """The branches in which `sets` (node, tokens) are to be compared: branch, size, node."""
+    """The branches in which `sets` (node, tokens) are to be compared: branch, size, node.
+
+    A branch that keeps SIMILAR_PERCENT of the sets of the one before it holds
+    near copies, which further tokens wouldn't part either.
+    """
     roots = [_branch(F.lit(tree), F.lit(tree * 7)) for tree in range(TREES)]
-    paths = sets.select("node", F.explode(F.array(*roots)).alias("branch"))
+    paths = sets.select("node", F.explode(F.array(*roots)).alias("branch"), F.lit(None).cast("long").alias("before"))
     done = None
     for level in range(LEVELS):
         sizes = paths.groupBy("branch").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
         sized = materialize(paths.join(sizes, "branch"))
-        small = sized if level == LEVELS - 1 else sized.where(F.col("size") <= SMALL_BRANCH)
-        done = small if done is None else done.union(small)
-        if level < LEVELS - 1:
-            deeper = [_branch(F.col("branch"), F.xxhash64("branch", F.lit(i))) for i in range(BRANCHES)]
-            large = sized.where(F.col("size") > SMALL_BRANCH).join(sets, "node")
-            paths = large.select("node", F.explode(F.array_distinct(F.array(*deeper))).alias("branch"))
+        alike = F.coalesce(100 * F.col("size") >= SIMILAR_PERCENT * F.col("before"), F.lit(False))
+        last = (F.col("size") <= SMALL_BRANCH) | alike | F.lit(level == LEVELS - 1)
+        done = sized.where(last) if done is None else done.union(sized.where(last))
+        deeper = _branch(F.col("branch"), F.xxhash64("branch"))
+        paths = sized.where(~last).join(sets, "node").select("node", deeper.alias("branch"), F.col("size").alias("before"))
     return done.select("branch", "size", "node")
 
 
-def _estimates(tokens: np.ndarray, one: int) -> np.ndarray:
-    return (tokens == tokens[one]).mean(axis=1)
+def _similarities(sizes: np.ndarray, prints: np.ndarray, one: int, others: slice | np.ndarray) -> np.ndarray:
+    """Estimated similarities of set `one` to `others`; 0 where they can't reach the threshold.
 
-
-def _spanning_pairs(sizes: np.ndarray, tokens: np.ndarray, _: np.ndarray) -> list[tuple[int, int]]:
+    The ranges that aren't empty in both sets sample their union without
+    replacement, which makes the estimate the more exact the more of it they hold.
+    """
+    least = SIMILAR_PERCENT / 100
+    size, rest = sizes[one], sizes[others]
+    empty = np.count_nonzero((prints[others] | prints[one]) == 0, axis=1)
+    sampled = RANGES - empty
+    near = (np.count_nonzero(prints[others] == prints[one], axis=1) - empty) / sampled
+    left_out = np.maximum(1 - sampled * (1 + least) / (size + rest), 0)
+    error = np.sqrt(least * (1 - least) / sampled * left_out)
+    sizes_fit = 100 * np.minimum(size, rest) >= SIMILAR_PERCENT * np.maximum(size, rest)
+    return np.where(sizes_fit & (near >= least - STANDARD_ERRORS * error - 1e-9), near, 0)
+
+
+def _spanning_pairs(sizes: np.ndarray, prints: np.ndarray, _: np.ndarray) -> list[tuple[int, int]]:
     """The maximum spanning forest over estimated similarities that could reach the threshold."""
     n = len(sizes)
     best, partner, open_ = np.zeros(n), np.zeros(n, np.int64), np.ones(n, bool)
     pairs, here = [], 0
     for _step in range(n - 1):
         open_[here] = False
-        near = np.where(_sizes_fit(sizes, here), _estimates(tokens, here), 0)
+        near = _similarities(sizes, prints, here, slice(None))
         closer = open_ & (near > best)
         best[closer], partner[closer] = near[closer], here
         here = int(np.argmax(np.where(open_, best, -1)))
-        if best[here] >= LEAST_ESTIMATE:
+        if best[here] > 0:
             pairs.append((int(partner[here]), here))
     return pairs
 
 
-def _all_pairs(sizes: np.ndarray, tokens: np.ndarray, roots: np.ndarray) -> list[tuple[int, int]]:
+def _all_pairs(sizes: np.ndarray, prints: np.ndarray, roots: np.ndarray) -> list[tuple[int, int]]:
     """Every pair that isn't connected yet and could reach the threshold."""
     pairs = []
     for one in range(len(sizes) - 1):
-        rest = slice(one + 1, None)
-        other = np.flatnonzero((roots[rest] != roots[one]) & _sizes_fit(sizes, one)[rest]) + one + 1
-        if len(other):
-            near = (tokens[other] == tokens[one]).mean(axis=1) >= LEAST_ESTIMATE
-            pairs += [(one, int(x)) for x in other[near]]
+        other = np.flatnonzero(roots[one + 1 :] != roots[one]) + one + 1
+        pairs += [(one, int(x)) for x in other[_similarities(sizes, prints, one, other) > 0]]
     return pairs
 
 
-def _sizes_fit(sizes: np.ndarray, one: int) -> np.ndarray:
-    return 100 * np.minimum(sizes, sizes[one]) >= SIMILAR_PERCENT * np.maximum(sizes, sizes[one])
-
-
 def _compared(members: DataFrame, choose: Callable) -> DataFrame:
-    """Candidate pairs (a < b) from `members`: branch, part, node, root, n_shingles, tokens."""
+    """Candidate pairs (a < b) from `members`: branch, part, node, root, n_shingles, fingerprint."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def pairs(group: list[tuple]) -> list[tuple[int, int]]:
@@ -159,9 +181,9 @@ def _compared(members: DataFrame, choose: Callable) -> DataFrame:
         key, group, found = None, [], []
         for batch in batches:
             keys = zip(batch.column("branch").to_pylist(), batch.column("part").to_pylist(), strict=True)
-            tokens = batch.column("tokens").flatten().to_numpy().reshape(-1, TOKENS)
+            prints = np.frombuffer(b"".join(batch.column("fingerprint").to_pylist()), np.uint8).reshape(-1, RANGES)
             columns = [batch.column(c).to_pylist() for c in ("node", "root", "n_shingles")]
-            for now, node, root, size, row in zip(keys, *columns, tokens, strict=True):
+            for now, node, root, size, row in zip(keys, *columns, prints, strict=True):
                 if now != key:
                     found += pairs(group) if len(group) > 1 else []
                     key, group = now, []
@@ -171,7 +193,7 @@ def _compared(members: DataFrame, choose: Callable) -> DataFrame:
                 found = []
         yield batch_of(found + (pairs(group) if len(group) > 1 else []))
 
-    ordered = members.select("branch", "part", "node", "root", "n_shingles", "tokens")
+    ordered = members.select("branch", "part", "node", "root", "n_shingles", "fingerprint")
     return (
         ordered.repartition("branch", "part")
         .sortWithinPartitions("branch", "part", "node")
@@ -259,10 +281,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
             F.min("doc_id").alias("node"),
             F.first("n_shingles").alias("n_shingles"),
             F.first("tokens").alias("tokens"),
+            F.first("fingerprint").alias("fingerprint"),
         )
     )
-    comparable = sets.select("node", "n_shingles", "tokens")
-    branches = materialize(small_branches(comparable))
+    comparable = sets.select("node", "n_shingles", "fingerprint")
+    branches = materialize(small_branches(sets.select("node", "tokens")))
     first = _parts(branches, comparable).withColumn("root", F.col("node"))
     links = materialize(confirmed_links(materialize(_compared(first, _spanning_pairs)), docs))
     roots = materialize(connected_components(links))
