@@ -1,21 +1,25 @@
 """Interleaving sources to target weights by proportionate-fair (Pfair) scheduling.
 
-Each source's documents are cut into blocks of equal text size.  The order of
-the blocks is planned in frames: in each frame a source has as many blocks as
-its weight asks for.  The k-th of a source's c blocks in a frame of C slots is
-released at slot floor((k-1)C/c) and due by slot ceil(kC/c); filling each slot
-with the released block that is due first meets every due time, so that at no
-point in a frame a source is a whole block ahead of or behind its share.
-
-A source that runs out leaves the later frames, and the others share them by
-their weights: every document is placed exactly once.  Frames of equal content
-share one plan, so planning takes at most two plans for each source, however
-large the corpus is.
+Each source's documents are cut into blocks of equal text size, and each block
+fills one slot of the mixed order.  If all sources flowed at once, each at a
+rate proportional to its weight, a block would begin at some point of the order
+and end at another; it is released in the slot where it begins and due by the
+slot where it ends.  Filling each slot with the released block that is due first
+meets every due time, so that at no point a source is a whole block ahead of or
+behind its share, however small its weight is.
+
+A source that runs out leaves the flow, and the others share it by their
+weights: every document is placed exactly once.  Only the sources' sizes are
+needed for the plan, which takes some microseconds a block.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from heapq import heappop, heappush
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from shoplens.llm.sizes import broadcast_if_small
@@ -25,6 +29,7 @@ BLOCK_CHARS = 1 << 18
 FRAME_BLOCKS = 100
 TEMPERATURE = 0.5
 _BLOCKS_PER_SHARD = 8
+_ROUNDING = 1e-12
 
 
 def _text_size() -> Column:
@@ -68,95 +73,46 @@ def _source_blocks(sizes: DataFrame, block_chars: int) -> DataFrame:
     )
 
 
-def earliest_deadline_first(counts: Column, total: Column) -> Column:
-    """Fill one frame: for each slot, which entry of `counts` it goes to and that entry's how-manieth block.
-
-    `counts` is an array of block counts with the sum `total`; the result has
-    one struct (entry, nth), both from 0, for each of that many slots.
-    """
-
-    def step(state: Column, slot: Column) -> Column:
-        done = state["done"]
-        due = F.transform(
-            counts,
-            lambda c, i: F.when(
-                (F.get(done, i) < c) & (F.get(done, i) * total < (slot + 1) * c),
-                F.struct(F.ceil((F.get(done, i) + 1) * total / c).alias("by"), i.alias("entry")),
-            ),
-        )
-        chosen = F.array_min(due)["entry"]
-        return F.struct(
-            F.transform(done, lambda n, i: F.when(i == chosen, n + 1).otherwise(n)).alias("done"),
-            F.concat(
-                state["slots"],
-                F.array(F.struct(chosen.alias("entry"), F.get(done, chosen).alias("nth"))),
-            ).alias("slots"),
-        )
-
-    start = F.struct(
-        F.transform(counts, lambda c: F.lit(0).cast("long")).alias("done"),
-        F.expr("cast(array() as array<struct<entry:int,nth:bigint>>)").alias("slots"),
-    )
-    slots = F.when(total > 0, F.sequence(F.lit(0).cast("long"), total - 1)).otherwise(
-        F.expr("cast(array() as array<bigint>)")
-    )
-    return F.aggregate(slots, start, step, lambda state: state["slots"])
-
-
-def frame_plans(sources: DataFrame) -> DataFrame:
-    """The places of all blocks, from `sources`: source, blocks (how many it has) and share (blocks a frame).
-
-    Returns one row per source, kind of frame and block in it: source, share,
-    from_frame and until_frame (the frames of that kind), nth, and first and
-    slot, so that the block of frame f comes at first + (f - from_frame) *
-    frame_slots + slot.
-    """
-    # One row for all sources: a mixture has up to some hundreds of them.
-    everything = sources.agg(F.sort_array(F.collect_list(F.struct("source", "blocks", "share"))).alias("all"))
-    last = F.transform("all", lambda s: F.floor(s["blocks"] / s["share"]))
-    changes = F.array_sort(
-        F.array_distinct(F.concat(F.array(F.lit(0).cast("long")), last, F.transform(last, lambda f: f + 1)))
-    )
-    kinds = everything.select("all", changes.alias("changes")).select(
-        "all", "changes", F.posexplode("changes").alias("kind", "from_frame")
-    )
-    counted = kinds.select(
-        "all",
-        "kind",
-        "from_frame",
-        F.get("changes", F.col("kind") + 1).alias("until_frame"),
-        F.transform(
-            "all",
-            lambda s: F.least(
-                s["share"], F.greatest(F.lit(0).cast("long"), s["blocks"] - F.col("from_frame") * s["share"])
-            ),
-        ).alias("counts"),
-    ).where("until_frame is not null")
-    slots = F.aggregate("counts", F.lit(0).cast("long"), lambda a, c: a + c)
-    earlier = Window.orderBy("from_frame").rowsBetween(Window.unboundedPreceding, -1)
-    frames = counted.withColumn("frame_slots", slots).withColumn(
-        "first",
-        F.coalesce(
-            F.sum(F.col("frame_slots") * (F.col("until_frame") - F.col("from_frame"))).over(earlier), F.lit(0)
-        ),
-    )
-    return frames.select(
-        "all",
-        "from_frame",
-        "until_frame",
-        "frame_slots",
-        "first",
-        F.posexplode(earliest_deadline_first(F.col("counts"), F.col("frame_slots"))).alias("slot", "_block"),
-    ).select(
-        F.get("all", F.col("_block.entry"))["source"].alias("source"),
-        F.get("all", F.col("_block.entry"))["share"].alias("share"),
-        F.col("_block.nth").alias("nth"),
-        "from_frame",
-        "until_frame",
-        "frame_slots",
-        "first",
-        "slot",
-    )
+def _flow_times(blocks: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """When the flow has passed 1, 2, ... blocks of all sources; a source of weight w passes w blocks a unit of time."""
+    ends = blocks / weights
+    order = np.argsort(ends, kind="stable")
+    still_open = weights.sum() - np.cumsum(weights[order])
+    still_open[-1] = 0
+    passed = np.cumsum(blocks[order]) + ends[order] * np.maximum(still_open, 0)
+    return np.interp(np.arange(1, blocks.sum() + 1), np.append(0, passed), np.append(0, ends[order]))
+
+
+def earliest_deadline_first(blocks: list[int], weights: list[float]) -> np.ndarray:
+    """Which source fills each slot, for sources with so many `blocks` and such `weights` (above 0)."""
+    if not blocks:
+        return np.zeros(0, np.int64)
+    share = np.array(weights, float) / sum(weights)
+    # A block that begins where a slot ends is released in the next one, whatever the rounding.
+    until = (_flow_times(np.array(blocks, np.int64), share) * (1 - _ROUNDING)).tolist()
+    share = share.tolist()
+    done = [0] * len(blocks)
+    later = [(0.0, i) for i in range(len(blocks))]
+    released: list[tuple[float, int]] = []
+    chosen = np.empty(len(until), np.int64)
+    for slot, end in enumerate(until):
+        while later and (later[0][0] < end or not released):
+            _, i = heappop(later)
+            heappush(released, ((done[i] + 1) / share[i], i))
+        _, i = heappop(released)
+        chosen[slot] = i
+        done[i] += 1
+        if done[i] < blocks[i]:
+            heappush(later, (done[i] / share[i], i))
+    return chosen
+
+
+def _weights(totals: list[Row], given: dict[str, float] | None, frame_blocks: int, temperature: float) -> list[float]:
+    if not given:
+        return [row["total"] ** temperature for row in totals]
+    found = [max(given.get(row["source"] or "", 0.0), 0.0) for row in totals]
+    least = (sum(found) or 1.0) / frame_blocks
+    return [weight or least for weight in found]
 
 
 def mix_sources(
@@ -168,11 +124,10 @@ def mix_sources(
 ) -> DataFrame:
     """Place every document of `docs` (doc_id, source, text; more columns are ignored) in the mixed order.
 
-    `weights` gives each source's target share; sources it leaves out share
-    what is left equally with a weight of one block a frame.  Without it a
-    source weighs its size to the power `temperature`, which keeps a huge
-    source from crowding out the small ones.  Shares are rounded to whole
-    blocks in `frame_blocks`, one at least.
+    `weights` gives each source's target share; a source without one weighs one
+    block in `frame_blocks` of the others.  Without `weights` a source weighs
+    its size to the power `temperature`, which keeps a huge source from crowding
+    out the small ones.
 
     Returns doc_id, source, size (code points, 1 at least), block (of its
     source) and position (of that block among all blocks, from 0).  Rows that
@@ -185,38 +140,21 @@ def mix_sources(
         .groupBy("source", "doc_id")
         .agg(F.sum("size").alias("size"))
     )
-    totals = sizes.groupBy("source").agg(F.sum("size").alias("total"))
-    if weights:
-        given = F.create_map(*[F.lit(x) for pair in weights.items() for x in pair])
-        weight = F.coalesce(given[F.coalesce("source", F.lit(""))], F.lit(0.0))
-    else:
-        weight = F.pow("total", F.lit(temperature))
-    weighed = totals.withColumn("weight", weight)
-    all_weights = weighed.agg(F.sum("weight").alias("all_weights"))
-    sources = weighed.join(F.broadcast(all_weights)).select(
-        "source",
-        F.ceil(F.col("total") / block_chars).alias("blocks"),
-        F.greatest(
-            F.lit(1), F.round(frame_blocks * F.col("weight") / F.col("all_weights"))
-        ).cast("long").alias("share"),
+    totals = sizes.groupBy("source").agg(F.sum("size").alias("total")).orderBy("source").collect()
+    chosen = earliest_deadline_first(
+        [-(-row["total"] // block_chars) for row in totals], _weights(totals, weights, frame_blocks, temperature)
     )
-    plans = materialize(frame_plans(sources))
-    shares = broadcast_if_small(plans.select(F.col("source").alias("_source"), "share").distinct())
-    blocks = _source_blocks(sizes, block_chars)
-    framed = blocks.join(shares, F.col("source").eqNullSafe(F.col("_source"))).select(
-        "source",
-        "doc_id",
-        "size",
-        "block",
-        F.floor(F.col("block") / F.col("share")).alias("_frame"),
-        (F.col("block") % F.col("share")).alias("_nth"),
+    # Sorted by source, the slots of each source follow each other in their order.
+    slots = np.argsort(chosen, kind="stable")
+    owners = chosen[slots]
+    nth = np.arange(len(slots)) - np.searchsorted(owners, owners)
+    names = pa.array([row["source"] for row in totals], pa.string()).take(pa.array(owners))
+    plan = docs.sparkSession.createDataFrame(
+        pa.table({"_source": names, "_block": pa.array(nth, pa.int64()), "position": pa.array(slots, pa.int64())})
     )
-    plan = broadcast_if_small(plans.withColumnRenamed("source", "_source").drop("share"))
-    same = (
-        F.col("source").eqNullSafe(F.col("_source"))
-        & (F.col("_nth") == F.col("nth"))
-        & (F.col("_frame") >= F.col("from_frame"))
-        & (F.col("_frame") < F.col("until_frame"))
+    same = F.col("source").eqNullSafe(F.col("_source")) & (F.col("block") == F.col("_block"))
+    return (
+        _source_blocks(sizes, block_chars)
+        .join(broadcast_if_small(plan), same)
+        .select("doc_id", "source", "size", "block", "position")
     )
-    position = F.col("first") + (F.col("_frame") - F.col("from_frame")) * F.col("frame_slots") + F.col("slot")
-    return framed.join(plan, same).select("doc_id", "source", "size", "block", position.alias("position"))
