@@ -1,9 +1,11 @@
 """Licence recognition by known sentences and rules over their order.
 
-Texts are cut into sentences, normalised to lower-case words and mapped to the
-identifiers of known licence sentences.  The identifiers found in a document,
-in reading order, are matched against rules: a licence is recognised where its
-rule's sentences follow each other.
+Texts are normalised to lower-case words, with marks where a line or a sentence
+ends.  A known sentence is found wherever its words follow each other from one
+mark to another, on one line or wrapped over several, and is mapped to its
+identifier.  The identifiers found in a document, in reading order, are matched
+against rules: a licence is recognised where its rule's sentences follow each
+other.
 """
 
 from __future__ import annotations
@@ -52,11 +54,19 @@ RULES = [
 ]
 
 
-def _identified(text: Column, ends: str, known: Column) -> Column:
-    words = F.transform(
-        F.split(text, ends), lambda s: F.trim(F.regexp_replace(F.lower(s), "[^\\p{L}\\p{N}]+", " "))
-    )
-    return F.filter(F.transform(words, lambda s: known[s]), lambda found: found.isNotNull())
+def _pattern(sentence: str) -> str:
+    """A regular expression for a sentence that may be wrapped."""
+    return "[ \\n]+".join(sentence.split())
+
+
+def _identified(text: Column, sentences: dict[str, str]) -> Column:
+    marked = F.regexp_replace(F.concat(F.lit("\n"), F.lower(text), F.lit("\n")), "[.!?:;]\\s", "\n")
+    words = F.regexp_replace(marked, "[^\\p{L}\\p{N}\\n]+", " ")
+    # The longest sentence that fits is taken.
+    patterns = "|".join(_pattern(s) for s in sorted(sentences, key=len, reverse=True))
+    found = F.regexp_extract_all(words, F.lit(f"\n ?({patterns})(?= ?\n)"), F.lit(1))
+    known = F.create_map(*[F.lit(x) for pair in sentences.items() for x in pair])
+    return F.transform(found, lambda s: known[F.regexp_replace(s, "[ \\n]+", " ")])
 
 
 def scan_licenses(
@@ -68,22 +78,10 @@ def scan_licenses(
 
     Returns doc_id, sentences (identifiers in reading order), licenses (those
     whose rules match, in the rules' order, each once) and license (the first,
-    or null).  A sentence ends at a full stop or a line end; if none is known
-    that way, lines are joined and only full stops count, which finds sentences
-    wrapped over several lines.  A null or empty text has none.
+    or null).  A null or empty text has none.
     """
-    known = F.create_map(*[F.lit(x) for pair in sentences.items() for x in pair])
-    by_line = docs.select("doc_id", "text", _identified(F.col("text"), "(?<=[.!?:])\\s+|\\n", known).alias("_by_line"))
     none = F.expr("cast(array() as array<string>)")
-    found = by_line.select(
-        "doc_id",
-        F.coalesce(
-            F.when(F.size("_by_line") > 0, F.col("_by_line")).otherwise(
-                _identified(F.col("text"), "(?<=[.!?:])\\s+", known)
-            ),
-            none,
-        ).alias("sentences"),
-    )
+    found = docs.select("doc_id", F.coalesce(_identified(F.col("text"), sentences), none).alias("sentences"))
     order = F.concat(F.lit("|"), F.array_join("sentences", "|"), F.lit("|"))
     matches = F.array(
         *[F.when(order.contains("|" + "|".join(rule) + "|"), F.lit(name)) for name, rule in rules]
