@@ -171,6 +171,13 @@ class LanguageModel:
         return total / _PER_BIT
 
 
+def _some_of_each(labelled: DataFrame, max_docs: int) -> DataFrame:
+    usable = labelled.where("text is not null and lang is not null and length(text) > 0")
+    sizes = usable.groupBy("lang").agg(F.count(F.lit(1)).alias("docs"))
+    share = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) * F.col("docs") < max_docs * 1_000_000
+    return usable.join(F.broadcast(sizes), "lang").where(share)
+
+
 def fit_languages(
     labelled: DataFrame,
     max_docs: int = MAX_DOCS_PER_LANGUAGE,
@@ -182,10 +189,7 @@ def fit_languages(
     hash of their id: a language's statistics are settled long before that.
     Returns None if there is nothing to learn from.
     """
-    usable = labelled.where("text is not null and lang is not null and length(text) > 0")
-    sizes = usable.groupBy("lang").agg(F.count(F.lit(1)).alias("docs"))
-    share = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) * F.col("docs") < max_docs * 1_000_000
-    grams = gram_counts(usable.join(F.broadcast(sizes), "lang").where(share)).toPandas()
+    grams = gram_counts(_some_of_each(labelled, max_docs)).toPandas()
     if grams.empty:
         return None
     return LanguageModel.fit(
@@ -194,31 +198,53 @@ def fit_languages(
 
 
 def predict_language(model: LanguageModel | None, docs: DataFrame, text: str = "text") -> Column:
-    """A column for `docs`: a struct of lang_pred and score.
+    """A column for `docs`: a struct of lang_pred, score and byte_bits.
 
-    `score` is the winner's share of the total likelihood, from 0 to 1.  A null
-    text, one without any letter, and every text if `model` is None are `und`
-    with score 0.
+    `score` is the winner's share of the total likelihood, from 0 to 1, and
+    `byte_bits` the length of its code in bits a byte.  A null text, one without
+    any letter, and every text if `model` is None are `und` with score 0 and no
+    `byte_bits`.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.arrow_udf("lang_pred string, score double")
+    @F.arrow_udf("lang_pred string, score double, byte_bits double")
     def predict(texts: pa.Array) -> pa.Array:
-        known, langs, scores = shared.value, [], []
+        known, langs, scores, rates = shared.value, [], [], []
         for first in range(0, len(texts), 500):
-            bits = known.code_lengths(texts.slice(first, 500).to_pylist())
+            part = texts.slice(first, 500).to_pylist()
+            bits = known.code_lengths(part)
             best = bits.argmin(axis=1)
             ahead = np.minimum(bits - bits.min(axis=1)[:, None], 1000)
             langs += [known.languages[i] for i in best]
             scores.append(1 / np.exp2(-ahead).sum(axis=1))
+            rates.append(bits.min(axis=1) / [max(len(t or b""), 1) for t in part])
         return pa.StructArray.from_arrays(
-            [pa.array(langs, pa.string()), pa.array(np.concatenate(scores))], names=["lang_pred", "score"]
+            [pa.array(langs, pa.string()), pa.array(np.concatenate(scores)), pa.array(np.concatenate(rates))],
+            names=["lang_pred", "score", "byte_bits"],
         )
 
-    unknown = F.struct(F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
+    unknown = F.struct(
+        F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(None).cast("double").alias("byte_bits")
+    )
     if model is None:
         return unknown
     column = docs[text].cast("string")
     return F.when(F.coalesce(column.rlike("\\p{L}"), F.lit(False)), predict(column.cast("binary"))).otherwise(
         unknown
     )
+
+
+def usual_code_lengths(labelled: DataFrame, max_docs: int = MAX_DOCS_PER_LANGUAGE) -> dict[str, float]:
+    """The median bits a byte of each language's documents in `labelled` (doc_id, text, lang).
+
+    They are measured on about `max_docs` documents of a language from a quarter
+    of the table, by models that learned from the rest.  A language without
+    documents in that quarter is left out.
+    """
+    unseen = F.pmod(F.xxhash64("doc_id", F.lit("unseen")), F.lit(4)) == 0
+    model = fit_languages(labelled.where(~unseen))
+    if model is None:
+        return {}
+    some = _some_of_each(labelled.where(unseen), max_docs)
+    rates = some.select("lang", predict_language(model, some)["byte_bits"].alias("rate")).where("rate is not null")
+    return {row["lang"]: row["rate"] for row in rates.groupBy("lang").agg(F.median("rate").alias("rate")).collect()}
