@@ -8,17 +8,21 @@ from pyspark.sql import functions as F
 from shoplens.llm.chat import format_conversations, transcript_digests
 from shoplens.llm.language import fit_languages, predict_language
 from shoplens.llm.licenses import scan_licenses
+from shoplens.llm.manifest import build_manifest, proof_digest, verify_documents
 from shoplens.llm.mixing import mix_sources
 from shoplens.llm.near_duplicates import near_duplicates
 from shoplens.llm.packing import pack_documents
 from shoplens.llm.quality import MEASURES, judge_documents, measure_documents
+from shoplens.llm.resampling import draw_like_target
 from shoplens.llm.search import search_documents
+from shoplens.llm.sharding import document_size, write_shards
 from shoplens.llm.token_store import read_token_store, with_ids_crc32, write_token_store
 from shoplens.llm.tokenizing import tokenizer_file
 from shoplens.llm.url_filter import SiteRule, judge_urls
 from shoplens.session import ensure_workers_import, work_dir
 
 END_ID = 2
+SHARDS = 24
 
 # What is known about some sites: which parts of them to take and which not.
 SITE_RULES = [
@@ -109,3 +113,32 @@ def chat_transcripts(conversations: DataFrame) -> DataFrame:
     ensure_workers_import(conversations.sparkSession)
     log = conversations.withColumns({"seq": F.col("turn"), "kind": F.lit("message")})
     return transcript_digests(format_conversations(log))
+
+
+def target_sample(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn so that their words are distributed like the benchmark's."""
+    return draw_like_target(_table(spark, base_dir, "documents"), _table(spark, base_dir, "benchmark"))
+
+
+def balanced_shards(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document written into one of 24 shards of nearly equal size, as read back from them."""
+    stored = write_shards(_table(spark, base_dir, "documents"), work_dir(spark, "shards"), SHARDS)
+    text = F.col("document.text")
+    return stored.select(
+        "document.doc_id",
+        document_size(text).alias("size"),
+        F.crc32(F.coalesce(text, F.lit(""))).alias("text_crc32"),
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def manifest_check(documents: DataFrame, received: DataFrame) -> DataFrame:
+    """Every document of a received copy checked against a manifest of the originals."""
+    spark = documents.sparkSession
+    ensure_workers_import(spark)
+    found = verify_documents(build_manifest(documents, work_dir(spark, "manifest")), received)
+    digests = ["doc_id", "leaf", "subroot", "root", proof_digest().alias("proof_sha256"), "folded_root", "verified"]
+    return found.select(*digests)
