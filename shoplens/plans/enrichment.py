@@ -9,7 +9,7 @@ catalog left-joined to those results, so no product is ever dropped.
 
 Fetching is kept apart from parsing so that parsing is a pure Spark job over
 stored responses; the fetch itself is the only Python step and runs on
-distinct terms only.
+distinct terms only, whose attempts are appended to a log as they are made.
 """
 
 from __future__ import annotations
@@ -21,7 +21,8 @@ import urllib.request
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.functions.responses import (
@@ -31,6 +32,7 @@ from shoplens.functions.responses import (
     parsed_body,
 )
 from shoplens.functions.text import search_term
+from shoplens.operators.checkpoints import materialize
 from shoplens.plans.reports import product_catalog, sales_lines
 from shoplens.sources.schemas import LOOKUP_RESPONSES, MONEY_SUM
 
@@ -212,21 +214,17 @@ def lookup_fetch(
 ) -> DataFrame:
     """Query the search service once per distinct term; one row per attempt.
 
-    Terms are de-duplicated and their request URLs built in Spark, spread
-    over `parallelism` tasks (the number of concurrent callers, which with
-    the pause bounds the request rate) and fetched in Arrow batches by
-    `mapInPandas`; `fetcher` maps a request URL to (status, body).  The
-    result has the stored-response schema; store it before parsing, because
-    a re-run task fetches again.
+    Terms are de-duplicated in Spark and spread over `parallelism` tasks (the
+    number of concurrent callers, which with the pause bounds the request rate).
+    The result has the stored-response schema; store it before parsing, because
+    a re-run task fetches again.  `fetch_missing` does both.
     """
-    fetch = fetcher or http_fetcher()
-    terms = (
-        search_terms(catalog)
-        .select("term")
-        .distinct()
-        .select("term", request_url("term").alias("url"))
-        .repartition(parallelism)
-    )
+    terms = search_terms(catalog).select("term").distinct()
+    return _query_service(terms, fetcher or http_fetcher(), parallelism, pause_seconds)
+
+
+def _query_service(terms: DataFrame, fetch: Fetcher, parallelism: int, pause_seconds: float) -> DataFrame:
+    """One attempt per row of `terms`; `fetch` maps a request URL to (status, body)."""
 
     def call(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -240,4 +238,43 @@ def lookup_fetch(
             out["http_status"] = out["http_status"].astype("Int32")
             yield out
 
-    return terms.mapInPandas(call, LOOKUP_RESPONSES)
+    requests = terms.select("term", request_url("term").alias("url")).repartition(parallelism)
+    return requests.mapInPandas(call, LOOKUP_RESPONSES)
+
+
+def read_attempts(spark: SparkSession, log_path: str) -> DataFrame:
+    """The stored attempts; a log that does not exist yet is empty."""
+    try:
+        return spark.read.schema(LOOKUP_RESPONSES).parquet(log_path)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in (err.getCondition() or ""):
+            return spark.createDataFrame([], LOOKUP_RESPONSES)
+        raise
+
+
+def fetch_missing(
+    catalog: DataFrame,
+    log_path: str,
+    fetcher: Fetcher | None = None,
+    parallelism: int = 1,
+    pause_seconds: float = PAUSE_SECONDS,
+    terms_per_write: int = 500,
+) -> DataFrame:
+    """Look up the terms that the attempt log has no answer for; returns the whole log.
+
+    About `terms_per_write` attempts at a time are appended to the log, so a run that
+    stops loses at most that many, and the next run asks only for what is missing:
+    terms never tried and terms whose attempts all failed.  Parse the log with
+    `parse_responses`.
+    """
+    spark = catalog.sparkSession
+    answered = parse_attempts(read_attempts(spark, log_path)).where("success").select("term").distinct()
+    missing = search_terms(catalog).select("term").distinct().join(answered, "term", "left_anti")
+    # Fixed before the log grows, since it is derived from the log.
+    missing = materialize(missing)
+    writes = -(-missing.count() // terms_per_write)
+    for number in range(writes):
+        part = missing.where(F.pmod(F.xxhash64("term"), F.lit(writes)) == number)
+        attempts = _query_service(part, fetcher or http_fetcher(), parallelism, pause_seconds)
+        attempts.write.mode("append").parquet(log_path)
+    return read_attempts(spark, log_path)

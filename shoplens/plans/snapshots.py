@@ -12,21 +12,26 @@ Merging a day's scores (an upsert on (customer_id, snapshot_date)):
 * stored rows without a match, of any date, stay as they are.
 
 Only the dates present in the batch are rewritten.  The merged rows of those
-dates are staged first in a new folder, then written over their partitions
-with dynamic partition overwrite, because Spark cannot overwrite files it is
-still reading.  Merging the same batch again changes nothing, so a job
-stopped part-way can simply be run again.  One writer at a time is assumed.
+dates are staged first in a folder of their own under `_merges`, then written
+over their partitions with dynamic partition overwrite, because Spark cannot
+overwrite files it is still reading.  A merge stopped between removing and
+writing a partition leaves its staged rows behind; the next merge writes them
+out first, so no stored row is lost.  Merging the same batch again changes
+nothing.  One writer at a time is assumed.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplens.operators.checkpoints import materialize
+from shoplens.operators.files import exists, list_folder, remove_own, write_marker
 from shoplens.operators.ranking import global_rank
 from shoplens.plans.rfm import rfm_quantile
 from shoplens.session import work_dir
@@ -92,19 +97,34 @@ class ScoreTable:
 
     def upsert(self, batch: DataFrame) -> DataFrame:
         """Merge `batch` into the table, rewriting only its dates; returns the table."""
-        merged = merge_scores(self.read(), batch)
-        staging = work_dir(self.spark, "score-merge")
-        merged.write.mode("overwrite").parquet(staging)
-        staged = self.spark.read.schema(SCORES).parquet(staging)
+        self.finish_interrupted()
+        # The merge reads the batch several times; compute it once.
+        merged = merge_scores(self.read(), materialize(batch))
+        staging = f"{self.path}/_merges/{uuid.uuid4().hex}"
+        merged.write.parquet(staging)
+        self._publish(staging)
+        remove_own(self.spark, staging)
+        return self.read()
+
+    def finish_interrupted(self) -> None:
+        """Write out the rows of a merge that was stopped after staging them."""
+        for staging in list_folder(self.spark, f"{self.path}/_merges"):
+            complete = exists(self.spark, f"{staging}/_SUCCESS")
+            if complete and not exists(self.spark, f"{staging}/_PUBLISHED"):
+                self._publish(staging)
+
+    def _publish(self, staging: str) -> None:
         # No repartition by date: a day's batch is one date, and every task
         # writes its own files into that date's folder in parallel.
         (
-            staged.write.mode("overwrite")
+            self.spark.read.schema(SCORES)
+            .parquet(staging)
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("snapshot_date")
             .parquet(self.path)
         )
-        return self.read()
+        write_marker(self.spark, f"{staging}/_PUBLISHED")
 
 
 @dataclass

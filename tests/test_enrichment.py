@@ -4,8 +4,12 @@ Search terms and responses here are made up for the test.
 """
 
 import datetime as dt
+import os
+import tempfile
 from decimal import Decimal
 
+import pytest
+
 from shoplens.plans import enrichment, reports
 from shoplens.sources.schemas import CATEGORIES, LOOKUP_RESPONSES, PRODUCTS
 
@@ -55,3 +59,35 @@ def test_request_url_encodes_the_term(spark):
     url = df.select(enrichment.request_url("term")).collect()[0][0]
     assert url == ("https://world.openfoodfacts.org/cgi/search.pl?search_terms=Petal+%26+Pine+Cr%C3%A8me+50ml"
                    "&search_simple=1&action=process&json=1&page_size=1")
+
+
+def test_an_interrupted_fetch_is_resumed(spark, scratch):
+    """Each call leaves a file, as the calls are made in other processes; the answers are made up."""
+    asked, log = f"{scratch}/asked", f"{scratch}/log"
+    os.makedirs(asked)
+
+    def fetcher(broken):
+        def fetch(url):
+            if broken and "Clay" in url:
+                raise ConnectionAbortedError("the run stops here")
+            open(tempfile.mkstemp(dir=asked, prefix="clay-" if "Clay" in url else "rose-")[1], "w").close()
+            return (503, "busy") if broken and "+++" in url else (200, '{"count": 1}')
+
+        return fetch
+
+    one_by_one = {"pause_seconds": 0, "terms_per_write": 1}
+    products = catalog(spark)
+    assert enrichment.fetch_missing(products, log, fetcher(False), **one_by_one).count() == 3
+    assert enrichment.fetch_missing(products, log, fetcher(False), **one_by_one).count() == 3
+    assert len(os.listdir(asked)) == 3
+
+    log = f"{scratch}/second-log"
+    with pytest.raises(Exception, match="the run stops here"):
+        enrichment.fetch_missing(products, log, fetcher(True), **one_by_one)
+    stored = enrichment.read_attempts(spark, log)
+    answered = {r["term"] for r in stored.where("http_status = 200").collect()}
+    before = len(os.listdir(asked))
+    after = enrichment.fetch_missing(products, log, fetcher(False), **one_by_one)
+    assert len(os.listdir(asked)) - before == 3 - len(answered)
+    assert {r["term"] for r in after.where("http_status = 200").collect()} == {
+        "Clay  Mask", "Lumo   Rose Cream", "Lumo Rose Cream"}

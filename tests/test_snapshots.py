@@ -78,3 +78,31 @@ def test_first_load_creates_the_table(spark, scratch):
     batch = spark.createDataFrame([(20, D(2026, 6, 1), 1, 1, Decimal("1.00"), 5, 1, 1, 7, "Potentiels")], BATCH_SCHEMA)
     rows = table.upsert(batch).collect()
     assert [(r["rfm_id"], r["customer_id"]) for r in rows] == [(1, 20)]
+
+
+def test_a_stopped_merge_is_finished_by_the_next_one(spark, scratch, monkeypatch):
+    """The first merge stops after the old partition is gone and before the new one is written."""
+    path = os.path.join(scratch, "scores")
+    table = make_table(spark, path)
+    june = [(10, D(2026, 6, 1), 1, 4, Decimal("40.00"), 5, 4, 4, 13, "Champions")]
+
+    def stop(self, staging):
+        for name in os.listdir(f"{path}/snapshot_date=2026-06-01"):
+            os.remove(f"{path}/snapshot_date=2026-06-01/{name}")
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patched:
+        patched.setattr(ScoreTable, "_publish", stop)
+        with pytest.raises(KeyboardInterrupt):
+            table.upsert(spark.createDataFrame(june, BATCH_SCHEMA))
+    may = [(30, D(2026, 5, 1), 9, 1, Decimal("4.00"), 5, 1, 1, 7, "Potentiels")]
+    after = {(r["customer_id"], r["snapshot_date"].month): r for r in ScoreTable(spark, path).upsert(
+        spark.createDataFrame(may, BATCH_SCHEMA)).collect()}
+    assert set(after) == {(10, 5), (11, 5), (30, 5), (10, 6), (12, 6)}
+    assert after[10, 6]["segment"] == "Champions"
+    assert after[12, 6]["rfm_id"] == 4
+    assert after[30, 5]["rfm_id"] == 5
+    # The finished merge is not written out again over later ones.
+    again = ScoreTable(spark, path).upsert(spark.createDataFrame([june[0][:2] + may[0][2:]], BATCH_SCHEMA))
+    table.finish_interrupted()
+    assert again.where("customer_id = 10 and snapshot_date = '2026-06-01'").first()["segment"] == "Potentiels"
