@@ -22,8 +22,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.plans import approx, dashboard, enrichment, maintenance, quality, reports, rfm
-from shoplens.plans import snapshots
+from shoplens.plans import accounts, approx, baskets, dashboard, enrichment, forecast, history
+from shoplens.plans import maintenance, preferences, quality, reports, rfm, snapshots
 from shoplens.plans.snapshots import conform_scores, read_scores
 from shoplens.session import work_dir
 from shoplens.sources.schemas import ORDER_LINES
@@ -468,3 +468,55 @@ def daily_run(
         [(valid, catalog, graded, run.scored_count)],
         "valid_order_count bigint, product_count bigint, graded_count bigint, scored_count bigint",
     )
+
+
+# ------------------------------------------- history, baskets and accounts
+
+
+def rfm_history_backfill(
+    spark: SparkSession,
+    base_dir: str,
+    first: str = "2023-02-01",
+    last: str = REPORT_DATE,
+    table_path: str | None = None,
+) -> DataFrame:
+    """Scores at every month start, written to a history table."""
+    orders = _orders(_tables(spark, base_dir), "customer_id", "order_date", "total_amount", "status")
+    dates = history.month_starts(first, last)
+    return history.backfill_history(orders, dates, table_path or work_dir(spark, "score-history"))
+
+
+def bought_together(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
+    t = _tables(spark, base_dir)
+    return baskets.bought_together(_orders(t, "status"), t.raw("order_lines"), t.products, k)
+
+
+def account_merge(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    t = _tables(spark, base_dir)
+    return accounts.merge_accounts(t.orders, _people(t, "email"), out_dir or work_dir(spark, "account-merge"))
+
+
+def deletion_requests(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Delete customers without a valid order and all categories, as far as nothing refers to them."""
+    t = _tables(spark, base_dir)
+    tables = _unique(t, ["shop_customers", "shop_orders"]) | _raw(
+        t, ["product_categories", "shop_products", "rfm_snapshots"]
+    )
+    requested = {
+        "shop_customers": accounts.without_valid_order(_people(t), _orders(t, "customer_id", "status")),
+        "product_categories": t.categories.select("category_id"),
+    }
+    return accounts.delete_unreferenced(tables, requested, out_dir or work_dir(spark, "deletions"))
+
+
+def customer_preferences(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _tables(spark, base_dir)
+    return preferences.customer_preferences(
+        _people(t), _orders(t, "customer_id", "status"), t.raw("order_lines"), t.products, t.categories
+    )
+
+
+def reorder_forecast(spark: SparkSession, base_dir: str, as_of: str | _dt.date = "2026-04-01") -> DataFrame:
+    return forecast.reorder_forecast(
+        _orders(_tables(spark, base_dir), "customer_id", "order_date", "status"), as_of
+    )

@@ -21,6 +21,8 @@ Cost: one range shuffle and one checkpoint write per ranking.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -78,6 +80,7 @@ def ranks_per_measure(
     value_type: str = "decimal(18,2)",
     count_col: str = "n",
     num_partitions: int | None = None,
+    within: Sequence[str] = (),
 ) -> DataFrame:
     """Add `<measure>_rank` for every measure: the exact rank of (value, key) ascending.
 
@@ -89,7 +92,11 @@ def ranks_per_measure(
     the number of measures — and is broadcast.  The ranks are pivoted back
     with one shuffle on `key` (one row per measure and key, no skew).
 
-    `df` must have one row per `key`; measure values must fit `value_type`
+    With `within`, rows are ranked among those with equal values in these columns,
+    in the same single sort; the offsets table then has at most one row more per
+    such group and measure.
+
+    `df` must have one row per `key` (and `within`); measure values must fit `value_type`
     exactly (they are restored to their own types afterwards).
     """
     spark = df.sparkSession
@@ -101,8 +108,9 @@ def ranks_per_measure(
             for i, m in enumerate(measures)
         ]
     )
-    long = df.select(key, F.explode(entries).alias("_e")).select(key, "_e._m", "_e._v")
-    order = ["_m", "_v", key]
+    keys, groups = [*within, key], [*within, "_m"]
+    long = df.select(*keys, F.explode(entries).alias("_e")).select(*keys, "_e._m", "_e._v")
+    order = [*groups, "_v", key]
     tagged = (
         long.repartitionByRange(parts, *order)
         .sortWithinPartitions(*order)
@@ -110,26 +118,26 @@ def ranks_per_measure(
         .withColumn(_SEQ, F.monotonically_increasing_id())
         .checkpoint(eager=True)
     )
-    per_part = tagged.groupBy(_PART, "_m").agg(
+    per_part = tagged.groupBy(_PART, *groups).agg(
         F.count(F.lit(1)).alias("_part_rows"), F.min(_SEQ).alias("_part_first")
     )
-    before = Window.partitionBy("_m").orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy(*groups).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_part.select(
         _PART,
-        "_m",
+        *groups,
         "_part_first",
         F.coalesce(F.sum("_part_rows").over(before), F.lit(0)).alias("_part_offset"),
-        F.sum("_part_rows").over(Window.partitionBy("_m")).alias("_m_rows"),
+        F.sum("_part_rows").over(Window.partitionBy(*groups)).alias("_m_rows"),
     )
-    ranked = tagged.join(F.broadcast(offsets), [_PART, "_m"]).select(
-        key,
+    ranked = tagged.join(F.broadcast(offsets), [_PART, *groups]).select(
+        *keys,
         "_m",
         "_v",
         (F.col("_part_offset") + (F.col(_SEQ) - F.col("_part_first")) + 1).alias("_rank"),
         "_m_rows",
     )
     types = dict(df.dtypes)
-    pivoted = ranked.groupBy(key).agg(
+    pivoted = ranked.groupBy(*keys).agg(
         *[
             F.max(F.when(F.col("_m") == i, F.col("_v"))).cast(types[m]).alias(m)
             for i, m in enumerate(measures)
@@ -140,8 +148,8 @@ def ranks_per_measure(
         ],
         F.max("_m_rows").alias(count_col),
     )
-    others = [c for c in df.columns if c != key and c not in measures]
+    others = [c for c in df.columns if c not in keys and c not in measures]
     if others:
-        pivoted = pivoted.join(df.select(key, *others), key)
+        pivoted = pivoted.join(df.select(*keys, *others), keys)
     return pivoted
 

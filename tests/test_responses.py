@@ -85,3 +85,20 @@ def test_the_whole_body_is_one_object(spark):
 def test_search_terms_lose_all_outer_white_space(spark):
     df = spark.createDataFrame([("\u00a0 Brand", "Name\u2003\x1c"), (None, "\tA\u00a0b ")], "brand string, name string")
     assert [r[0] for r in df.select(search_term()).collect()] == ["Brand Name", "A\u00a0b"]
+
+
+def test_odd_bodies(spark):
+    got = parse(spark, [
+        ("nested", 200, '{"count": 3, "products": [{"nutriscore_grade": "a", "x": {"k": 1, "k": 2}}]}', T0),
+        ("later_junk", 200, '{"count": 3, "products": [{"nutriscore_grade": "a"}, "junk", 5]}', T0),
+        ("first_junk", 200, '{"count": 3, "products": ["junk", {"nutriscore_grade": "a"}]}', T0),
+        ("number", 200, '{"count": 3.0, "products": [{"nutriscore_grade": 7, "ecoscore_grade": "b"}]}', T0),
+        ("quotes", 200, "{'count': 3}", T0),
+    ])
+    assert got == {
+        "nested": (200, "a", None, 3),
+        "later_junk": (200, "a", None, 3),
+        "first_junk": (200, None, None, 3),
+        "number": (200, None, "b", 0),
+        "quotes": (200, None, None, 0),
+    }
