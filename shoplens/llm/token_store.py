@@ -47,8 +47,8 @@ def write_token_store(
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, start, coder = TaskContext.get().partitionId(), 0, encoder(tokenizer_path)
         for whole in batches:
-            for first in range(0, len(whole), 500):
-                batch = whole.slice(first, 500)
+            for first in range(0, len(whole), ROW_INDEX_STRIDE):
+                batch = whole.slice(first, ROW_INDEX_STRIDE)
                 ids = [np.append(x, rest).astype(np.int32) for x in coder.encode(batch.column("text"))]
                 counts = np.array([len(x) for x in ids], np.int64)
                 ends = np.cumsum(counts)

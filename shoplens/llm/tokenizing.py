@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,9 @@ _PRINTABLE = np.zeros(256, bool)
 _PRINTABLE[33:127] = True
 
 # A slice of texts handled at once, in bytes, so that working arrays stay small.
-_SLICE_BYTES = 2_000_000
+_SLICE_BYTES = 4_000_000
+# New pieces encoded as one text.
+_JOINED_PIECES = 10_000
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -60,9 +63,9 @@ def _cuts(data: np.ndarray, special: re.Pattern[bytes] | None) -> np.ndarray:
 
 
 class PieceEncoder:
-    """Encodes texts, remembering the ids of up to `max_pieces` distinct pieces."""
+    """Encodes texts, remembering the ids of about `max_pieces` distinct pieces."""
 
-    def __init__(self, path: str, max_pieces: int = 600_000) -> None:
+    def __init__(self, path: str, max_pieces: int = 400_000) -> None:
         self._tokenizer = Tokenizer.from_file(path)
         self._max_pieces = max_pieces
         added = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
@@ -76,20 +79,59 @@ class PieceEncoder:
         self._count = np.zeros(1 << 16, np.int64)
         self._used = 0
 
+    def _store(self, pieces: list[str], ids: np.ndarray, counts: np.ndarray) -> None:
+        """Remember the ids of new pieces, given one after another."""
+        first, used = len(self._number), self._used + len(ids)
+        last = first + len(pieces)
+        while used > len(self._ids):
+            self._ids = np.concatenate([self._ids, np.zeros_like(self._ids)])
+        while last > len(self._start):
+            self._start = np.concatenate([self._start, np.zeros_like(self._start)])
+            self._count = np.concatenate([self._count, np.zeros_like(self._count)])
+        self._ids[self._used : used] = ids
+        self._start[first:last] = self._used + np.cumsum(counts) - counts
+        self._count[first:last] = counts
+        self._number.update(zip(pieces, range(first, last), strict=True))
+        self._used = used
+
     def _learn(self, pieces: list[str]) -> None:
-        for piece, found in zip(
-            pieces, self._tokenizer.encode_batch_fast(pieces, add_special_tokens=False), strict=True
-        ):
-            ids, n = found.ids, len(self._number)
-            if self._used + len(ids) > len(self._ids):
-                self._ids = np.concatenate([self._ids, np.zeros(max(len(ids), len(self._ids)), np.uint32)])
-            if n == len(self._start):
-                self._start = np.concatenate([self._start, np.zeros_like(self._start)])
-                self._count = np.concatenate([self._count, np.zeros_like(self._count)])
-            self._ids[self._used : self._used + len(ids)] = ids
-            self._start[n], self._count[n] = self._used, len(ids)
-            self._used += len(ids)
-            self._number[piece] = n
+        """Encode new pieces and remember them.
+
+        A call of the library costs more than a short piece.  A piece that begins with
+        a space after one that ends in a visible character is certainly cut off from it,
+        so such pieces are encoded as one text, and each id belongs to the piece that its
+        first character lies in.
+        """
+        alone = []
+        joined: list[str] = []
+        for piece in pieces:
+            simple = piece[0] == " " and piece[-1] > " " and piece[-1].isalnum()
+            (joined if simple else alone).append(piece)
+        if alone:
+            found = self._tokenizer.encode_batch_fast(alone, add_special_tokens=False)
+            ids = [each.ids for each in found]
+            counts = np.fromiter(map(len, ids), np.int64, len(ids))
+            self._store(alone, np.fromiter(chain.from_iterable(ids), np.uint32, int(counts.sum())), counts)
+        for first in range(0, len(joined), _JOINED_PIECES):
+            some = joined[first : first + _JOINED_PIECES]
+            found = self._tokenizer.encode("".join(some), add_special_tokens=False)
+            begins = np.cumsum(np.fromiter(map(len, some), np.int64, len(some)))
+            at = np.fromiter(chain.from_iterable(found.offsets), np.int64, 2 * len(found.ids))[::2]
+            counts = np.bincount(np.searchsorted(begins, at, side="right"), minlength=len(some))
+            self._store(some, np.array(found.ids, np.uint32), counts)
+
+    def _recall(self, number: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of remembered pieces one after another, and how many each has."""
+        counts = self._count[number]
+        until = np.cumsum(counts)
+        source = np.arange(until[-1] if len(until) else 0)
+        return self._ids[source + np.repeat(self._start[number] - (until - counts), counts)], counts
+
+    def _forget_all_but(self, pieces: list[str]) -> None:
+        number = np.fromiter(map(self._number.__getitem__, pieces), np.int64, len(pieces))
+        ids, counts = self._recall(number)
+        self._reset()
+        self._store(pieces, ids, counts)
 
     def _encode_slice(self, data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         if not len(data):
@@ -102,18 +144,17 @@ class PieceEncoder:
         bounds = np.append(starts, len(data)).astype(np.int32)
         pieces = pa.StringArray.from_buffers(len(starts), pa.py_buffer(bounds), pa.py_buffer(data))
         coded = pieces.dictionary_encode()
-        distinct = coded.dictionary.to_pylist()
-        if len(self._number) + len(distinct) > self._max_pieces:
-            self._reset()
-        self._learn([p for p in distinct if p not in self._number])
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        new = [p for p in distinct if p not in self._number]
+        if len(self._number) + len(new) > self._max_pieces:
+            # What this slice uses again is what later texts are likely to use.
+            self._forget_all_but([p for p in distinct if p in self._number])
+        self._learn(new)
         number = np.fromiter(map(self._number.__getitem__, distinct), np.int64, len(distinct))
         each = number[coded.indices.to_numpy(zero_copy_only=False)]
-        counts = self._count[each]
-        until = np.cumsum(counts)
-        total = int(until[-1])
-        source = np.arange(total) + np.repeat(self._start[each] - (until - counts), counts)
+        ids, counts = self._recall(each)
         last_piece = np.searchsorted(starts, ends)
-        return self._ids[source], np.concatenate([[0], until])[last_piece]
+        return ids, np.concatenate([[0], np.cumsum(counts)])[last_piece]
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The token ids (uint32) of each text in turn; null is an empty text."""
