@@ -20,6 +20,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoplens.llm.workers import release_memory, releasing
+
 ORDER = 3
 MAX_DOCS_PER_LANGUAGE = 3000
 MAX_CONTEXTS = 40_000
@@ -41,6 +43,7 @@ def _joined(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray, np.ndarr
 def gram_counts(docs: DataFrame) -> DataFrame:
     """How often each run of ORDER + 1 bytes occurs per language: lang, gram (first byte highest), n."""
 
+    @releasing
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             langs, texts = batch.column("lang").to_pylist(), batch.column("text").to_pylist()
@@ -218,6 +221,7 @@ def predict_language(model: LanguageModel | None, docs: DataFrame, text: str = "
             langs += [known.languages[i] for i in best]
             scores.append(1 / np.exp2(-ahead).sum(axis=1))
             rates.append(bits.min(axis=1) / [max(len(t or b""), 1) for t in part])
+        release_memory()
         return pa.StructArray.from_arrays(
             [pa.array(langs, pa.string()), pa.array(np.concatenate(scores)), pa.array(np.concatenate(rates))],
             names=["lang_pred", "score", "byte_bits"],

@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from shoplens.llm.components import connected_components
 from shoplens.llm.shingles import mixed, shingle_sets
+from shoplens.llm.workers import releasing
 from shoplens.operators.checkpoints import materialize
 
 SIMILAR_PERCENT = 85
@@ -72,6 +73,7 @@ def _fingerprint(members: np.ndarray) -> bytes:
 def sketch_documents(docs: DataFrame) -> DataFrame:
     """doc_id, n_shingles, a 128-bit checksum of the set (low, high), its minwise tokens and fingerprint."""
 
+    @releasing
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for first in range(0, len(whole), 300):
@@ -166,6 +168,7 @@ def _all_pairs(sizes: np.ndarray, prints: np.ndarray, roots: np.ndarray) -> list
 def _compared(members: DataFrame, choose: Callable) -> DataFrame:
     """Candidate pairs (a < b) from `members`: branch, part, node, root, n_shingles, fingerprint."""
 
+    @releasing
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def pairs(group: list[tuple]) -> list[tuple[int, int]]:
             nodes = np.array([x[0] for x in group])
@@ -210,6 +213,7 @@ def confirmed_links(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     firsts = pairs.select(F.col("a").alias("doc_id")).distinct().join(texts, "doc_id")
     seconds = pairs.join(texts.withColumnRenamed("doc_id", "b"), "b")
 
+    @releasing
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         now, own = None, []
         for batch in batches:

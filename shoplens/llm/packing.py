@@ -24,6 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from shoplens.llm.tokenizing import encoder
+from shoplens.llm.workers import releasing
 
 SEQUENCE_TOKENS = 4096
 WINDOW_DOCS = 512
@@ -145,6 +146,7 @@ def pack_documents(
     if capacity & (capacity - 1):
         raise ValueError("capacity must be a power of two")
 
+    @releasing
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer = _Packer(capacity, window, TaskContext.get().partitionId() << 36)
         coder = encoder(tokenizer_path)

@@ -110,16 +110,22 @@ def measure_documents(docs: DataFrame, host_col: str = "source") -> DataFrame:
 def host_rates(measured: DataFrame) -> DataFrame:
     """Per host: documents, failures and the shrunk failure rate `host_rate`.
 
-    The beta prior has the mean and variance of the hosts' raw rates (method
-    of moments).  If they don't vary, the hosts are alike and every one gets
-    the common mean.  A null host is a host of its own.
+    The beta prior has the mean of the hosts' raw rates and the variance of their true
+    ones: what the raw rates vary by beyond the chance that comes with few documents.
+    If nothing is left of it, the hosts are alike and every one gets the common mean.
+    A null host is a host of its own.
     """
-    hosts = measured.groupBy("host").agg(
-        F.count(F.lit(1)).alias("host_docs"), F.sum(F.col("base_failed").cast("long")).alias("host_failed")
+    hosts = materialize(
+        measured.groupBy("host").agg(
+            F.count(F.lit(1)).alias("host_docs"), F.sum(F.col("base_failed").cast("long")).alias("host_failed")
+        )
     )
     raw = F.col("host_failed") / F.col("host_docs")
-    prior = hosts.agg(F.avg(raw).alias("mean"), F.var_pop(raw).alias("variance"))
-    strength = F.col("mean") * (1 - F.col("mean")) / F.col("variance") - 1
+    seen = hosts.agg(F.avg(raw).alias("mean"), F.var_pop(raw).alias("raw"), F.avg(1 / F.col("host_docs")).alias("few"))
+    spread = F.col("mean") * (1 - F.col("mean"))
+    true_variance = F.when(F.col("few") < 1, (F.col("raw") - spread * F.col("few")) / (1 - F.col("few")))
+    prior = seen.select("mean", F.least(true_variance, spread).alias("variance"))
+    strength = spread / F.col("variance") - 1
     shrunk = (F.col("host_failed") + F.col("mean") * strength) / (F.col("host_docs") + strength)
     return hosts.join(F.broadcast(prior)).select(
         "host",
@@ -129,6 +135,11 @@ def host_rates(measured: DataFrame) -> DataFrame:
     )
 
 
+def _with_host_rate(measured: DataFrame, rates: DataFrame) -> DataFrame:
+    rates = broadcast_if_small(rates.select(F.col("host").alias("_host"), "host_rate"))
+    return measured.join(rates, F.col("host").eqNullSafe(F.col("_host"))).drop("_host")
+
+
 def judge_documents(measured: DataFrame, max_host_rate: float = MAX_HOST_RATE) -> DataFrame:
     """Join the hosts' verdicts back to `measured` (see `measure_documents`): adds host_rate and kept.
 
@@ -138,9 +149,19 @@ def judge_documents(measured: DataFrame, max_host_rate: float = MAX_HOST_RATE) -
     not be moved into the measuring, where it would repeat the work.
     """
     measured = materialize(measured)
-    rates = broadcast_if_small(host_rates(measured).select(F.col("host").alias("_host"), "host_rate"))
-    return (
-        measured.join(rates, F.col("host").eqNullSafe(F.col("_host")))
-        .drop("_host")
-        .withColumn("kept", ~F.col("base_failed") & (F.col("host_rate") <= max_host_rate))
-    )
+    kept = ~F.col("base_failed") & (F.col("host_rate") <= max_host_rate)
+    return _with_host_rate(measured, host_rates(measured)).withColumn("kept", kept)
+
+
+def passing_documents(docs: DataFrame, host_col: str = "source", max_host_rate: float = MAX_HOST_RATE) -> DataFrame:
+    """The rows of `docs` that `judge_documents` keeps.
+
+    Only two of the measures decide, so measuring once for the hosts and once for the
+    documents costs less than writing all texts out in between.
+    """
+    measured = measure_documents(docs, host_col)
+    # A filter is not moved below an explode, where it would repeat the measuring.
+    fixed = measured.select("document", "host", F.explode(F.array("base_failed")).alias("failed"))
+    passed = fixed.where(~F.col("failed"))
+    judged = _with_host_rate(passed, host_rates(measured))
+    return judged.where(F.col("host_rate") <= max_host_rate).select("document.*")

@@ -29,6 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoplens.llm.workers import releasing
 from shoplens.operators.checkpoints import materialize
 from shoplens.operators.ranking import global_rank
 
@@ -138,6 +139,7 @@ def _slices(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 def count_features(docs: DataFrame, buckets: int, max_run: int) -> np.ndarray:
     """How many features of all texts fall into each bucket."""
 
+    @releasing
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = np.zeros(buckets, np.int64)
         for batch in batches:
@@ -171,6 +173,7 @@ def weigh_documents(docs: DataFrame, gains: np.ndarray, max_run: int) -> DataFra
     """doc_id, n_words, n_features and weight, the mean gain of the features rounded down (none: 0)."""
     buckets = len(gains)
 
+    @releasing
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             columns: list[list[np.ndarray]] = [[], [], []]

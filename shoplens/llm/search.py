@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.llm.shingles import word_slices
+from shoplens.llm.workers import releasing
 from shoplens.operators.checkpoints import materialize
 
 SATURATION = 1.2
@@ -41,6 +42,7 @@ ROUNDING = 1 - 1e-9
 def count_words(texts: DataFrame) -> DataFrame:
     """`id` with its text's length in words, and its distinct words (as hashes) with their counts."""
 
+    @releasing
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for first in range(0, len(whole), 1000):
@@ -204,6 +206,7 @@ def search_documents(docs: DataFrame, queries: DataFrame, k: int = 10, shard_wor
         )
     )
 
+    @releasing
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts: list[pa.RecordBatch] = []
         index = None

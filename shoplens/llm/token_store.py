@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplens.llm.tokenizing import encoder
+from shoplens.llm.workers import releasing
 
 ROW_INDEX_STRIDE = 2000
 STRIPE_BYTES = 32 * 1024 * 1024
@@ -44,6 +45,7 @@ def write_token_store(
     """
     rest = [] if end_id is None else [end_id]
 
+    @releasing
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, start, coder = TaskContext.get().partitionId(), 0, encoder(tokenizer_path)
         for whole in batches:
@@ -102,6 +104,7 @@ def read_token_store(spark: SparkSession, path: str) -> DataFrame:
 def with_ids_crc32(stored: DataFrame) -> DataFrame:
     """Replace `ids` by `ids_crc32`, the checksum of the ids as little-endian 32-bit integers."""
 
+    @releasing
     def checksum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lists = batch.column("ids")
