@@ -1,9 +1,10 @@
 """Exact top-k search by BM25 over an inverted index with block-max WAND pruning.
 
-The documents are dealt to shards of a bounded size.  A task builds the
-inverted index of its shard in memory and answers every query on it, one after
-the other, so that neither an index nor the queries need to fit anywhere as a
-whole.  Word rarity and mean length are those of all documents, which makes
+A task reads its part of the documents in shards of a bounded size, builds the
+inverted index of one shard at a time in memory and answers every query on it.
+The queries come in groups of a bounded size, which are broadcast one after the
+other; so neither the index nor the queries need to fit anywhere as a whole, and
+only the best k of each shard are shuffled.  Word rarity and mean length are those of all documents, which makes
 the scores of different shards comparable: the best k of each shard hold the
 best k of all.
 
@@ -19,6 +20,7 @@ words in hash order are neighbours, so that copies share a block.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,11 +30,14 @@ from pyspark.sql import functions as F
 from shoplens.llm.shingles import word_slices
 from shoplens.llm.workers import releasing
 from shoplens.operators.checkpoints import materialize
+from shoplens.session import work_dir
 
 SATURATION = 1.2
 LENGTH_SHARE = 0.75
 # Distinct words, summed over documents, that one shard's index holds: about 0.4 GB while it is built.
 SHARD_WORDS = 5_000_000
+# Distinct words, summed over queries, that are broadcast at once: about 50 MB.
+GROUP_WORDS = 3_000_000
 BLOCK_DOCS = 256
 FIRST_BLOCKS = 4
 # Bounds and scores are summed in different orders; this covers the difference.
@@ -161,7 +166,35 @@ def _answer(index: ShardIndex, queries: pa.RecordBatch, k: int) -> pa.RecordBatc
     return pa.RecordBatch.from_arrays([pa.array(asked), pa.array(ids), pa.array(scores)], ["query_id", "doc_id", "score"])
 
 
-def search_documents(docs: DataFrame, queries: DataFrame, k: int = 10, shard_words: int = SHARD_WORDS) -> DataFrame:
+def _search_all(indexed: DataFrame, queries: pa.Table, mean: float, k: int, shard_words: int) -> DataFrame:
+    """query_id, doc_id and score of the k best documents in every shard, for each query."""
+    shared = indexed.sparkSession.sparkContext.broadcast(queries)
+
+    @releasing
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts: list[pa.RecordBatch] = []
+        words = 0
+        for batch in chain(batches, [None]):
+            if batch is not None:
+                parts.append(batch)
+                words += len(batch.column("words").flatten())
+            if words and (batch is None or words >= shard_words):
+                index, words = _build(parts, mean), 0
+                parts = []
+                for asked in shared.value.to_batches(max_chunksize=1000):
+                    if len(asked):
+                        yield _answer(index, asked, k)
+
+    return indexed.select("id", "n_words", "words", "counts").mapInArrow(search, "query_id long, doc_id long, score double")
+
+
+def search_documents(
+    docs: DataFrame,
+    queries: DataFrame,
+    k: int = 10,
+    shard_words: int = SHARD_WORDS,
+    group_words: int = GROUP_WORDS,
+) -> DataFrame:
     """The k best documents (doc_id, text) for each query (query_id, text), by BM25.
 
     Returns query_id, rank from 1, doc_id and score.  Words are runs of
@@ -172,60 +205,36 @@ def search_documents(docs: DataFrame, queries: DataFrame, k: int = 10, shard_wor
     the same query_id are one query, to which equal texts add nothing.  Rows
     without an id are left out, as no result could name them.
     """
-    indexed = materialize(
+    counted = materialize(
         count_words(docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("id"), "text"))
     )
-    total = indexed.agg(
-        F.count(F.lit(1)).alias("docs"), F.avg("n_words").alias("mean"), F.sum(F.size("words")).alias("words")
-    ).first()
-    shards = max(1, -(-(total.words or 0) // shard_words))
-    mean = total.mean or 1.0
+    total = counted.agg(F.count(F.lit(1)).alias("docs"), F.avg("n_words").alias("mean")).first()
+    indexed = counted.where("n_words > 0")
 
     holders = indexed.select(F.explode("words").alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("holders"))
     asked = count_words(
         queries.where("query_id is not null").select(F.col("query_id").cast("long").alias("id"), "text")
     ).select("id", F.explode(F.arrays_zip("words", "counts")).alias("_w"))
     rarity = F.log1p((F.lit(total.docs) - F.col("holders") + 0.5) / (F.col("holders") + 0.5))
-    weighted = (
+    weighted = materialize(
         asked.select("id", F.col("_w.words").alias("word"), F.col("_w.counts").alias("n"))
         .join(holders, "word")
         .groupBy("id")
         .agg(F.sort_array(F.collect_set(F.struct("word", (F.col("n") * rarity).alias("weight")))).alias("_w"))
         .select("id", F.col("_w.word").alias("words"), F.col("_w.weight").alias("weights"))
     )
-    shard_of_doc = F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int").alias("shard")
-    rows = (
-        indexed.where("n_words > 0")
-        .select(shard_of_doc, F.lit(False).alias("is_query"), "id", "n_words", "words", "counts")
-        .unionByName(
-            weighted.select(
-                F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"),
-                F.lit(True).alias("is_query"), "id", "words", "weights",
-            ),
-            allowMissingColumns=True,
-        )
-    )
-
-    @releasing
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts: list[pa.RecordBatch] = []
-        index = None
-        for batch in batches:
-            n_docs = len(batch) - batch.column("is_query").true_count
-            if n_docs:
-                parts.append(batch.slice(0, n_docs))
-            if n_docs < len(batch):
-                if parts:
-                    index = _build(parts, mean)
-                if index:
-                    yield _answer(index, batch.slice(n_docs), k)
-
+    size = weighted.agg(F.sum(F.size("words"))).first()[0] or 0
+    groups = max(1, -(-size // group_words))
     best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id")
-    return (
-        rows.repartitionById(shards, "shard")
-        .sortWithinPartitions("is_query")
-        .mapInArrow(search, "query_id long, doc_id long, score double")
-        .withColumn("rank", F.row_number().over(best_first))
-        .where(F.col("rank") <= k)
-        .select("query_id", "rank", "doc_id", "score")
-    )
+    path = work_dir(docs.sparkSession, "search-results")
+    for group in range(groups):
+        some = weighted.where(F.pmod(F.xxhash64("id"), F.lit(groups)) == group).toArrow()
+        (
+            _search_all(indexed, some, total.mean or 1.0, k, shard_words)
+            .withColumn("rank", F.row_number().over(best_first))
+            .where(F.col("rank") <= k)
+            .select("query_id", "rank", "doc_id", "score")
+            .write.mode("append")
+            .parquet(path)
+        )
+    return docs.sparkSession.read.schema("query_id long, rank int, doc_id long, score double").parquet(path)
