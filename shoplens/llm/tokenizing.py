@@ -17,6 +17,7 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 
@@ -70,8 +71,19 @@ class PieceEncoder:
         self._max_pieces = max_pieces
         added = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
         self._special = re.compile(b"|".join(re.escape(t.encode()) for t in added)) if added else None
+        self._id_bytes = self._bytes_per_id()
         self._reset()
 
+    def _bytes_per_id(self) -> np.ndarray | None:
+        """How many bytes of text each id stands for, if the vocabulary spells texts byte by byte."""
+        coder = self._tokenizer
+        if coder.normalizer is not None or not isinstance(coder.pre_tokenizer, ByteLevel):
+            return None
+        vocabulary = coder.get_vocab()
+        sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        sizes[list(vocabulary.values())] = [len(token) for token in vocabulary]
+        return sizes
+
     def _reset(self) -> None:
         self._number: dict[str, int] = {}
         self._ids = np.zeros(1 << 16, np.uint32)
@@ -99,8 +111,7 @@ class PieceEncoder:
 
         A call of the library costs more than a short piece.  A piece that begins with
         a space after one that ends in a visible character is certainly cut off from it,
-        so such pieces are encoded as one text, and each id belongs to the piece that its
-        first character lies in.
+        so such pieces are encoded as one text.
         """
         alone = []
         joined: list[str] = []
@@ -114,11 +125,22 @@ class PieceEncoder:
             self._store(alone, np.fromiter(chain.from_iterable(ids), np.uint32, int(counts.sum())), counts)
         for first in range(0, len(joined), _JOINED_PIECES):
             some = joined[first : first + _JOINED_PIECES]
-            found = self._tokenizer.encode("".join(some), add_special_tokens=False)
-            begins = np.cumsum(np.fromiter(map(len, some), np.int64, len(some)))
+            self._store(some, *self._encode_joined(some))
+
+    def _encode_joined(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of pieces encoded as one text, and how many each has."""
+        if self._id_bytes is None:
+            found = self._tokenizer.encode("".join(pieces), add_special_tokens=False)
+            ends = np.cumsum(np.fromiter(map(len, pieces), np.int64, len(pieces)))
             at = np.fromiter(chain.from_iterable(found.offsets), np.int64, 2 * len(found.ids))[::2]
-            counts = np.bincount(np.searchsorted(begins, at, side="right"), minlength=len(some))
-            self._store(some, np.array(found.ids, np.uint32), counts)
+            counts = np.bincount(np.searchsorted(ends, at, side="right"), minlength=len(pieces))
+            return np.array(found.ids, np.uint32), counts
+        # Each id stands for a fixed run of bytes, so the pieces' ends say which ids are theirs.
+        [found] = self._tokenizer.encode_batch_fast(["".join(pieces)], add_special_tokens=False)
+        ids = np.array(found.ids, np.uint32)
+        ends = np.cumsum(np.fromiter((len(p.encode()) for p in pieces), np.int64, len(pieces)))
+        until = np.searchsorted(np.cumsum(self._id_bytes[ids]), ends, side="right")
+        return ids, np.diff(until, prepend=0)
 
     def _recall(self, number: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of remembered pieces one after another, and how many each has."""
