@@ -5,9 +5,9 @@ followed the last three, two, one or no bytes.  A byte is coded in the longest
 context that was seen; a byte new to that context costs an escape and is coded
 in the next shorter one, without the bytes already ruled out (PPM method C with
 full exclusion).  The statistics stay frozen while texts are scored, so the
-cost of every byte in every context is known beforehand, and the exact code
-length of a text is a sum of table look-ups.  The language with the shortest
-code wins.
+cost of a byte depends on its context alone, and the exact code length of a text
+is a sum of look-ups: in a table for the frequent contexts, in the sorted counts
+for all others.  The language with the shortest code wins.
 """
 
 from __future__ import annotations
@@ -24,7 +24,8 @@ from shoplens.llm.workers import release_memory, releasing
 
 ORDER = 3
 MAX_DOCS_PER_LANGUAGE = 3000
-MAX_CONTEXTS = 40_000
+# So many contexts of each length, the most frequent, have their prices in a table.
+TABLE_CONTEXTS = 20_000
 UNKNOWN = "und"
 # Code lengths are kept as whole numbers of these parts of a bit, so that sums are exact.
 _PER_BIT = 1024
@@ -40,6 +41,10 @@ def _joined(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray, np.ndarr
     return data, ends - lengths, ends
 
 
+def _whole(bits: np.ndarray) -> np.ndarray:
+    return np.rint(bits * _PER_BIT).astype(np.int32)
+
+
 def gram_counts(docs: DataFrame) -> DataFrame:
     """How often each run of ORDER + 1 bytes occurs per language: lang, gram (first byte highest), n."""
 
@@ -66,62 +71,98 @@ def gram_counts(docs: DataFrame) -> DataFrame:
     return counted.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
 
 
-class _Contexts:
-    """One language's counts as dense rows, one per context of each order, over byte classes."""
+class _Tree:
+    """One language's counts: for each order, its contexts and the bytes seen in them, sorted.
+
+    Bytes stand as classes; class 0 is every byte that no language has seen.
+    """
 
     def __init__(self, symbols: np.ndarray, counts: np.ndarray, classes: int) -> None:
-        """`symbols`: ORDER + 1 byte classes per gram; class 0 stands for all bytes never seen."""
-        self.number: list[np.ndarray] = []
-        self.rows: list[np.ndarray] = []
-        self.suffix: list[np.ndarray] = []
+        """`symbols`: ORDER + 1 byte classes per gram."""
+        self.classes = classes
+        self.keys: list[np.ndarray] = []
+        self.counts: list[np.ndarray] = []
+        self.contexts: list[np.ndarray] = []
+        # What all bytes of a context and its escape share, and the escape's part (the number of different bytes).
+        self.total: list[np.ndarray] = []
+        self.distinct: list[np.ndarray] = []
+        # The same for the next shorter context, without the bytes seen in this one.
+        self.total_left: list[np.ndarray] = []
+        self.distinct_left: list[np.ndarray] = []
         for order in range(ORDER + 1):
-            code = np.zeros(len(symbols), np.int64)
-            for i in range(ORDER - order, ORDER):
-                code = code * classes + symbols[:, i]
-            contexts, at = np.unique(code, return_inverse=True)
-            rows = np.zeros((len(contexts), classes))
-            np.add.at(rows, (at, symbols[:, ORDER]), counts)
-            self.number.append(contexts)
-            self.rows.append(rows)
-            shorter = contexts % classes ** max(order - 1, 0)
-            self.suffix.append(np.searchsorted(self.number[order - 1], shorter) if order else contexts * 0)
-
-    def probabilities(self) -> list[np.ndarray]:
-        """For each order, the probability of a byte of each class in each context."""
-        root = self.rows[0]
-        unseen_bytes = max(256 - np.count_nonzero(root), 1)
-        below = np.full(root.shape, 1 / unseen_bytes)
-        found = []
-        for order, rows in enumerate(self.rows):
+            key = np.zeros(len(symbols), np.int64)
+            for i in range(ORDER - order, ORDER + 1):
+                key = key * classes + symbols[:, i]
+            keys, at = np.unique(key, return_inverse=True)
+            seen = np.bincount(at, weights=counts)
+            contexts, first = np.unique(keys // classes, return_index=True)
+            distinct = np.diff(first, append=len(keys))
+            total = np.add.reduceat(seen, first) + distinct
             if order:
-                shorter = self.suffix[order]
-                left = np.where(rows > 0, 0, self.rows[order - 1][shorter])
-                below = self._coded(left, below[shorter])
-            found.append(self._coded(rows, below))
-        return found
-
-    @staticmethod
-    def _coded(rows: np.ndarray, below: np.ndarray) -> np.ndarray:
-        """Seen bytes by their counts, others by an escape and `below`; an empty context always escapes."""
-        distinct = np.count_nonzero(rows, axis=1)[:, None]
-        total = rows.sum(axis=1)[:, None] + distinct
-        escape = np.where(distinct > 0, distinct / np.maximum(total, 1), 1)
-        return np.where(rows > 0, rows / np.maximum(total, 1), escape * below)
+                shorter = np.searchsorted(self.contexts[-1], contexts % classes ** (order - 1))
+                same = self.counts[-1][np.searchsorted(self.keys[-1], keys % classes**order)]
+                left = self.distinct[-1][shorter] - distinct
+                self.total_left.append(self.total[-1][shorter] - np.add.reduceat(same, first) - distinct)
+                self.distinct_left.append(left)
+            else:
+                self.total_left.append(np.zeros(1))
+                self.distinct_left.append(np.zeros(1))
+            self.keys.append(keys)
+            self.counts.append(seen)
+            self.contexts.append(contexts)
+            self.total.append(total)
+            self.distinct.append(distinct)
+        self.unseen_bytes = max(256 - len(self.keys[0]), 1)
+
+    def bits(self, order: int, contexts: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+        """The price of each byte after a context of `order` bytes, from the longest known one down."""
+        bits = np.zeros(len(contexts))
+        todo = np.arange(len(contexts))
+        total, distinct = np.zeros(len(contexts)), np.zeros(len(contexts))
+        escaped = np.zeros(len(contexts), bool)
+        for shorter in range(order, -1, -1):
+            context = contexts[todo] % self.classes**shorter
+            key = context * self.classes + symbols[todo]
+            at = np.minimum(np.searchsorted(self.contexts[shorter], context), len(self.contexts[shorter]) - 1)
+            known = self.contexts[shorter][at] == context
+            own = known & ~escaped[todo]
+            total[todo[own]], distinct[todo[own]] = self.total[shorter][at[own]], self.distinct[shorter][at[own]]
+            entry = np.minimum(np.searchsorted(self.keys[shorter], key), len(self.keys[shorter]) - 1)
+            found = self.keys[shorter][entry] == key
+            bits[todo[found]] += np.log2(total[todo[found]] / self.counts[shorter][entry[found]])
+            # Where a context leaves no other byte, its escape is certain and costs nothing.
+            missed = todo[known & ~found]
+            costly = missed[distinct[missed] > 0]
+            bits[costly] += np.log2(total[costly] / distinct[costly])
+            escaped[missed] = True
+            total[missed] = self.total_left[shorter][at[known & ~found]]
+            distinct[missed] = self.distinct_left[shorter][at[known & ~found]]
+            todo = todo[~found]
+        bits[todo] += np.log2(self.unseen_bytes)
+        return bits
 
 
 @dataclass
 class LanguageModel:
-    """Frozen statistics: `costs[row * classes + class]` has each language's price of a byte."""
+    """Frozen statistics of all languages.
+
+    `costs[row * classes + class]` has each language's price of a byte in the
+    contexts that are met most; `row_of` is -1 for the others, whose prices are
+    computed from the trees when they are needed.
+    """
 
     languages: list[str]
     classes: int
     byte_class: np.ndarray
     row_of: np.ndarray
     costs: np.ndarray
+    trees: list[_Tree]
 
     @classmethod
-    def fit(cls, lang: np.ndarray, gram: np.ndarray, n: np.ndarray, max_contexts: int) -> LanguageModel:
-        """From gram counts.  Of the longest contexts the `max_contexts` most frequent are kept."""
+    def fit(
+        cls, lang: np.ndarray, gram: np.ndarray, n: np.ndarray, table_contexts: int = TABLE_CONTEXTS
+    ) -> LanguageModel:
+        """From gram counts.  `table_contexts` (of each length) trades memory for speed, and changes no price."""
         octets = np.stack([(gram >> (8 * (ORDER - i))) & 255 for i in range(ORDER + 1)], axis=1)
         present = np.unique(octets)
         byte_class = np.zeros(256, np.int64)
@@ -129,33 +170,20 @@ class LanguageModel:
         classes = len(present) + 1
         symbols = byte_class[octets]
         languages = sorted(set(lang))
-        trees = [_Contexts(symbols[lang == x], n[lang == x], classes) for x in languages]
-        tables = [tree.probabilities() for tree in trees]
+        trees = [_Tree(symbols[lang == x], n[lang == x], classes) for x in languages]
         known, costs, row_of = 0, [], np.zeros(1, np.int32)
         for order in range(ORDER + 1):
-            codes = np.unique(np.concatenate([tree.number[order] for tree in trees]))
-            if len(codes) > max_contexts:
-                seen = np.zeros(len(codes))
-                for tree in trees:
-                    np.add.at(seen, np.searchsorted(codes, tree.number[order]), tree.rows[order].sum(axis=1))
-                codes = np.sort(codes[np.argsort(-seen, kind="stable")[:max_contexts]])
-            price = np.zeros((len(codes), classes, len(languages)), np.int32)
-            for i, (tree, table) in enumerate(zip(trees, tables, strict=True)):
-                chance = np.zeros((len(codes), classes))
-                todo = np.ones(len(codes), bool)
-                for shorter in range(order, -1, -1):
-                    code = codes % classes**shorter
-                    at = np.minimum(np.searchsorted(tree.number[shorter], code), len(tree.number[shorter]) - 1)
-                    hit = todo & (tree.number[shorter][at] == code)
-                    chance[hit] = table[shorter][at[hit]]
-                    todo &= ~hit
-                price[:, :, i] = np.rint(-np.log2(chance) * _PER_BIT)
-            # Contexts without a row of their own use the row of their suffix.
+            codes, at = np.unique(np.concatenate([tree.contexts[order] for tree in trees]), return_inverse=True)
+            met = np.bincount(at, weights=np.concatenate([tree.total[order] for tree in trees]))
+            often = np.sort(codes[np.argsort(-met, kind="stable")[:table_contexts]])
+            grid = np.repeat(often, classes), np.tile(np.arange(classes), len(often))
+            costs.append(np.stack([_whole(tree.bits(order, *grid)) for tree in trees], axis=1))
+            # A context that no language has seen shares the row of the next shorter one.
             row_of = np.tile(row_of, classes if order else 1)
-            row_of[codes] = known + np.arange(len(codes), dtype=np.int32)
-            known += len(codes)
-            costs.append(price.reshape(-1, len(languages)))
-        return cls(languages, classes, byte_class, row_of, np.concatenate(costs))
+            row_of[codes] = -1
+            row_of[often] = known + np.arange(len(often), dtype=np.int32)
+            known += len(often)
+        return cls(languages, classes, byte_class, row_of, np.concatenate(costs), trees)
 
     def code_lengths(self, texts: list[bytes | None]) -> np.ndarray:
         """The exact length in bits of each text's code in each language."""
@@ -167,7 +195,11 @@ class LanguageModel:
             context = np.zeros(high - low, np.int64)
             for i in range(ORDER):
                 context = context * self.classes + part[i : i + high - low]
-            price = self.costs[self.row_of[context] * np.int64(self.classes) + part[ORDER:]]
+            row = self.row_of[context]
+            price = self.costs[row * np.int64(self.classes) + part[ORDER:]]
+            rare = np.flatnonzero(row < 0)
+            for i, tree in enumerate(self.trees if len(rare) else []):
+                price[rare, i] = _whole(tree.bits(ORDER, context[rare], part[ORDER:][rare]))
             sums = np.zeros((high - low + 1, len(self.languages)), np.int64)
             np.cumsum(price, axis=0, out=sums[1:])
             total += sums[np.clip(ends, low, high) - low] - sums[np.clip(starts, low, high) - low]
@@ -175,17 +207,15 @@ class LanguageModel:
 
 
 def _some_of_each(labelled: DataFrame, max_docs: int) -> DataFrame:
-    usable = labelled.where("text is not null and lang is not null and length(text) > 0")
+    usable = labelled.select("doc_id", "lang", "text").where(
+        "text is not null and lang is not null and length(text) > 0"
+    )
     sizes = usable.groupBy("lang").agg(F.count(F.lit(1)).alias("docs"))
     share = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) * F.col("docs") < max_docs * 1_000_000
     return usable.join(F.broadcast(sizes), "lang").where(share)
 
 
-def fit_languages(
-    labelled: DataFrame,
-    max_docs: int = MAX_DOCS_PER_LANGUAGE,
-    max_contexts: int = MAX_CONTEXTS,
-) -> LanguageModel | None:
+def fit_languages(labelled: DataFrame, max_docs: int = MAX_DOCS_PER_LANGUAGE) -> LanguageModel | None:
     """Learn from `labelled` (doc_id, text, lang); rows without text or lang are ignored.
 
     About `max_docs` whole documents of each language are used, chosen by a
@@ -195,9 +225,7 @@ def fit_languages(
     grams = gram_counts(_some_of_each(labelled, max_docs)).toPandas()
     if grams.empty:
         return None
-    return LanguageModel.fit(
-        grams["lang"].to_numpy(), grams["gram"].to_numpy(), grams["n"].to_numpy(), max_contexts
-    )
+    return LanguageModel.fit(grams["lang"].to_numpy(), grams["gram"].to_numpy(), grams["n"].to_numpy())
 
 
 def predict_language(model: LanguageModel | None, docs: DataFrame, text: str = "text") -> Column:
