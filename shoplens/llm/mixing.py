@@ -10,16 +10,18 @@ behind its share, however small its weight is.
 
 A source that runs out leaves the flow, and the others share it by their
 weights: every document is placed exactly once.  Only the sources' sizes are
-needed for the plan, which takes some microseconds a block.
+needed for the plan, which takes some microseconds a block and is written as a
+table of its own.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from heapq import heappop, heappush
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplens.llm.sizes import broadcast_if_small
@@ -29,6 +31,7 @@ BLOCK_CHARS = 1 << 18
 FRAME_BLOCKS = 100
 TEMPERATURE = 0.5
 _BLOCKS_PER_SHARD = 8
+_BATCH_SLOTS = 1 << 16
 _ROUNDING = 1e-12
 
 
@@ -73,38 +76,67 @@ def _source_blocks(sizes: DataFrame, block_chars: int) -> DataFrame:
     )
 
 
-def _flow_times(blocks: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """When the flow has passed 1, 2, ... blocks of all sources; a source of weight w passes w blocks a unit of time."""
+def _flow(blocks: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How many blocks the flow has passed when a source runs out, and when; it is even in between.
+
+    A source of weight w passes w blocks a unit of time.
+    """
     ends = blocks / weights
     order = np.argsort(ends, kind="stable")
     still_open = weights.sum() - np.cumsum(weights[order])
     still_open[-1] = 0
     passed = np.cumsum(blocks[order]) + ends[order] * np.maximum(still_open, 0)
-    return np.interp(np.arange(1, blocks.sum() + 1), np.append(0, passed), np.append(0, ends[order]))
+    return np.append(0, passed), np.append(0, ends[order])
 
 
-def earliest_deadline_first(blocks: list[int], weights: list[float]) -> np.ndarray:
-    """Which source fills each slot, for sources with so many `blocks` and such `weights` (above 0)."""
+def earliest_deadline_first(blocks: list[int], weights: list[float]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Which source fills each slot, and with which of its blocks, for sources with so many `blocks`.
+
+    All `weights` are above 0.  The slots come in batches, in order; only the
+    next block of each source is kept in memory.
+    """
     if not blocks:
-        return np.zeros(0, np.int64)
+        return
     share = np.array(weights, float) / sum(weights)
-    # A block that begins where a slot ends is released in the next one, whatever the rounding.
-    until = (_flow_times(np.array(blocks, np.int64), share) * (1 - _ROUNDING)).tolist()
+    passed, times = _flow(np.array(blocks, np.int64), share)
     share = share.tolist()
     done = [0] * len(blocks)
     later = [(0.0, i) for i in range(len(blocks))]
     released: list[tuple[float, int]] = []
-    chosen = np.empty(len(until), np.int64)
-    for slot, end in enumerate(until):
-        while later and (later[0][0] < end or not released):
-            _, i = heappop(later)
-            heappush(released, ((done[i] + 1) / share[i], i))
-        _, i = heappop(released)
-        chosen[slot] = i
-        done[i] += 1
-        if done[i] < blocks[i]:
-            heappush(later, (done[i] / share[i], i))
-    return chosen
+    for first in range(0, sum(blocks), _BATCH_SLOTS):
+        slots = np.arange(first, min(first + _BATCH_SLOTS, sum(blocks)))
+        # A block that begins where a slot ends is released in the next one, whatever the rounding.
+        until = np.interp(slots + 1, passed, times) * (1 - _ROUNDING)
+        chosen, nth = np.empty(len(slots), np.int64), np.empty(len(slots), np.int64)
+        for slot, end in enumerate(until.tolist()):
+            while later and (later[0][0] < end or not released):
+                _, i = heappop(later)
+                heappush(released, ((done[i] + 1) / share[i], i))
+            _, i = heappop(released)
+            chosen[slot], nth[slot] = i, done[i]
+            done[i] += 1
+            if done[i] < blocks[i]:
+                heappush(later, (done[i] / share[i], i))
+        yield chosen, nth
+
+
+def _planned(spark: SparkSession, sources: list[str | None], blocks: list[int], weights: list[float]) -> DataFrame:
+    """The slot of every block: _source, _block, position.
+
+    Each choice depends on the one before, so one task makes them all, and
+    writes them out as it goes.
+    """
+
+    def plan(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names, first = pa.array(sources, pa.string()), 0
+        for chosen, nth in earliest_deadline_first(blocks, weights):
+            position = np.arange(first, first + len(chosen))
+            first += len(chosen)
+            yield pa.RecordBatch.from_arrays(
+                [names.take(pa.array(chosen)), pa.array(nth), pa.array(position)], names=["_source", "_block", "position"]
+            )
+
+    return spark.range(0, 1, 1, 1).mapInArrow(plan, "_source string, _block long, position long")
 
 
 def _weights(totals: list[Row], given: dict[str, float] | None, frame_blocks: int, temperature: float) -> list[float]:
@@ -141,16 +173,11 @@ def mix_sources(
         .agg(F.sum("size").alias("size"))
     )
     totals = sizes.groupBy("source").agg(F.sum("size").alias("total")).orderBy("source").collect()
-    chosen = earliest_deadline_first(
-        [-(-row["total"] // block_chars) for row in totals], _weights(totals, weights, frame_blocks, temperature)
-    )
-    # Sorted by source, the slots of each source follow each other in their order.
-    slots = np.argsort(chosen, kind="stable")
-    owners = chosen[slots]
-    nth = np.arange(len(slots)) - np.searchsorted(owners, owners)
-    names = pa.array([row["source"] for row in totals], pa.string()).take(pa.array(owners))
-    plan = docs.sparkSession.createDataFrame(
-        pa.table({"_source": names, "_block": pa.array(nth, pa.int64()), "position": pa.array(slots, pa.int64())})
+    plan = _planned(
+        docs.sparkSession,
+        [row["source"] for row in totals],
+        [-(-row["total"] // block_chars) for row in totals],
+        _weights(totals, weights, frame_blocks, temperature),
     )
     same = F.col("source").eqNullSafe(F.col("_source")) & (F.col("block") == F.col("_block"))
     return (
