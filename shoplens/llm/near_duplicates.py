@@ -16,7 +16,8 @@ shingle in each of many hash ranges) and pass on candidates, which are
 confirmed on the full sets.  In the first pass a
 branch passes on only the links of its maximum spanning forest, so a family of
 thousands of near copies costs thousands of confirmations, not millions.  The
-second pass compares what is still unconnected in the same branch, completely.
+second pass compares what is still unconnected in the same branch, completely;
+large branches are cut into blocks, and tasks share the pairs of blocks.
 """
 
 from __future__ import annotations
@@ -38,8 +39,9 @@ TOKENS = 64
 TREES = 10
 LEVELS = 4
 SMALL_BRANCH = 64
-# Larger branches left after the last level are compared in parts of this size.
+# Larger branches left after the last level are compared in blocks of about this size.
 PART_SETS = 1024
+_BATCH_PAIRS = 50_000
 _RANGE_BITS = 9
 RANGES = 1 << _RANGE_BITS
 # How far an estimate may lie below the threshold.
@@ -140,7 +142,7 @@ def _similarities(sizes: np.ndarray, prints: np.ndarray, one: int, others: slice
     return np.where(sizes_fit & (near >= least - STANDARD_ERRORS * error - 1e-9), near, 0)
 
 
-def _spanning_pairs(sizes: np.ndarray, prints: np.ndarray, _: np.ndarray) -> list[tuple[int, int]]:
+def _spanning_pairs(sizes: np.ndarray, prints: np.ndarray, *_: np.ndarray) -> np.ndarray:
     """The maximum spanning forest over estimated similarities that could reach the threshold."""
     n = len(sizes)
     best, partner, open_ = np.zeros(n), np.zeros(n, np.int64), np.ones(n, bool)
@@ -153,50 +155,53 @@ def _spanning_pairs(sizes: np.ndarray, prints: np.ndarray, _: np.ndarray) -> lis
         here = int(np.argmax(np.where(open_, best, -1)))
         if best[here] > 0:
             pairs.append((int(partner[here]), here))
-    return pairs
+    return np.array(pairs, np.int64).reshape(-1, 2)
 
 
-def _all_pairs(sizes: np.ndarray, prints: np.ndarray, roots: np.ndarray) -> list[tuple[int, int]]:
-    """Every pair that isn't connected yet and could reach the threshold."""
-    pairs = []
+def _all_pairs(sizes: np.ndarray, prints: np.ndarray, roots: np.ndarray, blocks: np.ndarray) -> np.ndarray:
+    """Every pair that isn't connected yet and could reach the threshold.
+
+    Where the sets come from two blocks, only pairs across them: each block is compared with itself elsewhere.
+    """
+    pairs = [np.zeros((0, 2), np.int64)]
+    across = len(set(blocks.tolist())) > 1
     for one in range(len(sizes) - 1):
-        other = np.flatnonzero(roots[one + 1 :] != roots[one]) + one + 1
-        pairs += [(one, int(x)) for x in other[_similarities(sizes, prints, one, other) > 0]]
-    return pairs
+        open_ = roots[one + 1 :] != roots[one]
+        if across:
+            open_ &= blocks[one + 1 :] != blocks[one]
+        other = np.flatnonzero(open_) + one + 1
+        near = other[_similarities(sizes, prints, one, other) > 0]
+        pairs.append(np.stack([np.full(len(near), one), near], axis=1))
+    return np.concatenate(pairs)
 
 
-def _compared(members: DataFrame, choose: Callable) -> DataFrame:
-    """Candidate pairs (a < b) from `members`: branch, part, node, root, n_shingles, fingerprint."""
+def _compared(members: DataFrame, choose: Callable[..., np.ndarray]) -> DataFrame:
+    """Candidate pairs (a < b) from `members`: branch, part, block, node, root, n_shingles, fingerprint."""
 
     @releasing
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def pairs(group: list[tuple]) -> list[tuple[int, int]]:
-            nodes = np.array([x[0] for x in group])
-            chosen = choose(
-                np.array([x[2] for x in group]), np.stack([x[3] for x in group]), np.array([x[1] for x in group])
-            )
-            return [(int(min(nodes[i], nodes[j])), int(max(nodes[i], nodes[j]))) for i, j in chosen]
-
-        def batch_of(found: list[tuple[int, int]]) -> pa.RecordBatch:
-            both = np.array(found, np.int64).reshape(-1, 2)
-            return pa.RecordBatch.from_arrays([pa.array(both[:, 0]), pa.array(both[:, 1])], names=["a", "b"])
-
-        key, group, found = None, [], []
+        def pairs(group: list[tuple]) -> Iterator[pa.RecordBatch]:
+            if len(group) < 2:
+                return
+            nodes, roots, blocks, sizes = (np.array([x[i] for x in group]) for i in range(4))
+            both = np.sort(nodes[choose(sizes, np.stack([x[4] for x in group]), roots, blocks)], axis=1)
+            for first in range(0, len(both), _BATCH_PAIRS):
+                part = both[first : first + _BATCH_PAIRS]
+                yield pa.RecordBatch.from_arrays([pa.array(part[:, 0]), pa.array(part[:, 1])], names=["a", "b"])
+
+        key, group = None, []
         for batch in batches:
             keys = zip(batch.column("branch").to_pylist(), batch.column("part").to_pylist(), strict=True)
             prints = np.frombuffer(b"".join(batch.column("fingerprint").to_pylist()), np.uint8).reshape(-1, RANGES)
-            columns = [batch.column(c).to_pylist() for c in ("node", "root", "n_shingles")]
-            for now, node, root, size, row in zip(keys, *columns, prints, strict=True):
+            columns = [batch.column(c).to_pylist() for c in ("node", "root", "block", "n_shingles")]
+            for now, *row in zip(keys, *columns, prints, strict=True):
                 if now != key:
-                    found += pairs(group) if len(group) > 1 else []
+                    yield from pairs(group)
                     key, group = now, []
-                group.append((node, root, size, row))
-            if len(found) > 10_000:
-                yield batch_of(found)
-                found = []
-        yield batch_of(found + (pairs(group) if len(group) > 1 else []))
+                group.append(tuple(row))
+        yield from pairs(group)
 
-    ordered = members.select("branch", "part", "node", "root", "n_shingles", "fingerprint")
+    ordered = members.select("branch", "part", "node", "root", "block", "n_shingles", "fingerprint")
     return (
         ordered.repartition("branch", "part")
         .sortWithinPartitions("branch", "part", "node")
@@ -243,28 +248,48 @@ def confirmed_links(pairs: DataFrame, docs: DataFrame) -> DataFrame:
 def _parts(branches: DataFrame, sets: DataFrame) -> DataFrame:
     """Branches with their sets; one larger than PART_SETS is cut by a hash of the node."""
     parts = F.ceil(F.col("size") / PART_SETS)
-    return branches.join(sets, "node").withColumn("part", F.pmod(F.xxhash64("node"), parts))
+    own = F.pmod(F.xxhash64("node"), parts)
+    return branches.join(sets, "node").withColumn("part", own).withColumn("block", own)
 
 
 def _unconnected(branches: DataFrame, sets: DataFrame, roots: DataFrame) -> DataFrame:
     """The branches that hold more than one component, to be compared completely.
 
-    In a branch of several parts, what lies outside its largest component goes
-    to every part, so that it meets all the others.
+    A branch larger than PART_SETS is cut into blocks of that size, those of its
+    largest component apart from the others, and every pair of blocks is a part
+    of its own.  Only pairs within the largest component, whose sets are
+    connected already, are left out.
     """
     rooted = branches.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     counts = rooted.groupBy("branch", "root").agg(F.count(F.lit(1)).alias("n"))
     main = (
         counts.groupBy("branch")
-        .agg(F.max(F.struct("n", "root"))["root"].alias("main"), F.count(F.lit(1)).alias("components"))
+        .agg(
+            F.max(F.struct("n", "root")).alias("main"),
+            F.sum("n").alias("all"),
+            F.count(F.lit(1)).alias("components"),
+        )
         .where("components > 1")
+        .select(
+            "branch",
+            F.col("main.root").alias("main"),
+            F.ceil(F.col("main.n") / PART_SETS).alias("main_blocks"),
+            F.ceil((F.col("all") - F.col("main.n")) / PART_SETS).alias("other_blocks"),
+        )
     )
-    parts = F.ceil(F.col("size") / PART_SETS)
-    everywhere = F.sequence(F.lit(0).cast("long"), parts - 1)
-    own = F.array(F.pmod(F.xxhash64("node"), parts))
+    at, in_main = F.xxhash64("node"), F.col("root") == F.col("main")
+    block = F.when(in_main, F.pmod(at, "main_blocks")).otherwise(F.col("main_blocks") + F.pmod(at, "other_blocks"))
+    partners = F.sequence(
+        F.when(in_main, F.col("main_blocks")).otherwise(F.lit(0).cast("long")),
+        F.col("main_blocks") + F.col("other_blocks") - 1,
+    )
+    whole = F.col("size") <= PART_SETS
+    pair = F.greatest("block", "partner") * F.lit(1 << 31) + F.least("block", "partner")
     return (
         rooted.join(main, "branch")
-        .withColumn("part", F.explode(F.when(F.col("root") == F.col("main"), own).otherwise(everywhere)))
+        .withColumn("block", F.when(whole, F.lit(0).cast("long")).otherwise(block))
+        .withColumn("partner", F.explode(F.when(whole, F.array(F.lit(0).cast("long"))).otherwise(partners)))
+        .select("branch", "node", "root", "block", pair.alias("part"))
         .join(sets, "node")
     )
 
