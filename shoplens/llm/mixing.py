@@ -24,14 +24,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shoplens.llm.sizes import broadcast_if_small
+from shoplens.llm.sizes import MAX_BROADCAST_ROWS, broadcast_if_small
 from shoplens.operators.checkpoints import materialize
+from shoplens.session import work_dir
 
 BLOCK_CHARS = 1 << 18
 FRAME_BLOCKS = 100
 TEMPERATURE = 0.5
 _BLOCKS_PER_SHARD = 8
-_BATCH_SLOTS = 1 << 16
+_BATCH_SLOTS = 1 << 20
+_PLAN = "_source string, _block long, position long"
 _ROUNDING = 1e-12
 
 
@@ -123,20 +125,19 @@ def earliest_deadline_first(blocks: list[int], weights: list[float]) -> Iterator
 def _planned(spark: SparkSession, sources: list[str | None], blocks: list[int], weights: list[float]) -> DataFrame:
     """The slot of every block: _source, _block, position.
 
-    Each choice depends on the one before, so one task makes them all, and
-    writes them out as it goes.
+    Each choice depends on the one before, so they are made in one place; every
+    batch is written out before the next one is planned.
     """
-
-    def plan(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names, first = pa.array(sources, pa.string()), 0
-        for chosen, nth in earliest_deadline_first(blocks, weights):
-            position = np.arange(first, first + len(chosen))
-            first += len(chosen)
-            yield pa.RecordBatch.from_arrays(
-                [names.take(pa.array(chosen)), pa.array(nth), pa.array(position)], names=["_source", "_block", "position"]
-            )
-
-    return spark.range(0, 1, 1, 1).mapInArrow(plan, "_source string, _block long, position long")
+    path, first = work_dir(spark, "mixing-plan"), 0
+    spark.createDataFrame([], _PLAN).write.parquet(path)
+    names = pa.array(sources, pa.string())
+    for chosen, nth in earliest_deadline_first(blocks, weights):
+        position = np.arange(first, first + len(chosen))
+        first += len(chosen)
+        batch = pa.table({"_source": names.take(pa.array(chosen)), "_block": nth, "position": position})
+        spark.createDataFrame(batch).write.mode("append").parquet(path)
+    plan = spark.read.schema(_PLAN).parquet(path)
+    return F.broadcast(plan) if first <= MAX_BROADCAST_ROWS else plan
 
 
 def _weights(totals: list[Row], given: dict[str, float] | None, frame_blocks: int, temperature: float) -> list[float]:
@@ -182,6 +183,6 @@ def mix_sources(
     same = F.col("source").eqNullSafe(F.col("_source")) & (F.col("block") == F.col("_block"))
     return (
         _source_blocks(sizes, block_chars)
-        .join(broadcast_if_small(plan), same)
+        .join(plan, same)
         .select("doc_id", "source", "size", "block", "position")
     )

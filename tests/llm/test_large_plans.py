@@ -5,8 +5,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from shoplens.llm import near_duplicates
-from shoplens.llm.mixing import earliest_deadline_first
+from shoplens.llm import mixing, near_duplicates
 from shoplens.session import ensure_workers_import
 
 
@@ -40,10 +39,11 @@ def test_blocks_of_a_branch_meet_once(spark, monkeypatch, connected):
     assert {(r.a, r.b) for r in found} == expected
 
 
-def test_long_plans_come_in_batches():
+def test_long_plans_come_in_batches(monkeypatch):
+    monkeypatch.setattr(mixing, "_BATCH_SLOTS", 1 << 16)
     blocks, weights = [400_000, 150_000, 50_000], [8, 3, 1]
     placed, share = np.zeros(3), np.array(weights) / 12
-    for chosen, nth in earliest_deadline_first(blocks, weights):
+    for chosen, nth in mixing.earliest_deadline_first(blocks, weights):
         assert len(chosen) <= 1 << 16
         for i in range(3):
             own = nth[chosen == i]
@@ -52,3 +52,13 @@ def test_long_plans_come_in_batches():
         if placed.sum() < 590_000:
             assert np.abs(placed - share * placed.sum()).max() < 1
     assert placed.tolist() == blocks
+
+
+def test_batches_make_one_order(spark, monkeypatch):
+    docs = spark.createDataFrame(
+        [(i, "x" * 10, None if i % 5 else "few") for i in range(500)], "doc_id long, text string, source string"
+    )
+    whole = sorted((r.doc_id, r.position) for r in mixing.mix_sources(docs, block_chars=100).collect())
+    monkeypatch.setattr(mixing, "_BATCH_SLOTS", 20)
+    assert sorted((r.doc_id, r.position) for r in mixing.mix_sources(docs, block_chars=100).collect()) == whole
+    assert len(whole) == 500
