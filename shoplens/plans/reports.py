@@ -170,10 +170,21 @@ def with_city_group(customers: DataFrame) -> DataFrame:
     )
 
 
+def fold_cities(per_city: DataFrame, customers: DataFrame) -> DataFrame:
+    """Replace `city` in a table that is already summed per spelling by the name of its group.
+
+    Few rows are left by then, so the join on some dozens of uneven city
+    values never moves a row per customer.  Sum again by `city` afterwards.
+    """
+    names = city_spellings(customers).withColumnRenamed("city", "_spelling")
+    joined = per_city.join(names, F.col("city").eqNullSafe(F.col("_spelling")))
+    return joined.drop("city", "_spelling").withColumnRenamed("city_group", "city")
+
+
 def product_catalog(products: DataFrame, categories: DataFrame) -> DataFrame:
     """Products whose category exists, with the category's name."""
     cats = categories.select("category_id", F.col("name").alias("category"))
-    return products.join(F.broadcast(cats), "category_id").select(
+    return products.join(cats, "category_id").select(
         "product_id", "name", "brand", "price", "category"
     )
 
@@ -194,9 +205,14 @@ def city_product_sales(
     per_customer = sales_lines(orders, lines).groupBy("customer_id", "product_id").agg(
         F.sum("quantity").alias("units"), F.sum("amount").alias("revenue")
     )
+    per_spelling = (
+        per_customer.join(customers.select("customer_id", "city"), "customer_id")
+        .groupBy("city", "product_id")
+        .agg(F.sum("units").alias("units"), F.sum("revenue").alias("revenue"))
+    )
     by_city = (
-        per_customer.join(with_city_group(customers), "customer_id")
-        .groupBy("city_group", "product_id")
+        fold_cities(per_spelling, customers)
+        .groupBy("city", "product_id")
         .agg(F.sum("units").alias("units"), F.sum("revenue").alias("revenue"))
     )
     catalog = product_catalog(products, categories).select(
@@ -205,7 +221,7 @@ def city_product_sales(
     return (
         by_city.join(catalog, "product_id")
         .select(
-            F.col("city_group").alias("city"),
+            "city",
             "product_id",
             "product",
             "category",
@@ -260,7 +276,7 @@ def category_revenue(
             F.sum("revenue").alias("revenue"),
             F.count(F.lit(1)).alias("order_count"),
         )
-        .join(F.broadcast(cats), "category_id")
+        .join(cats, "category_id")
         .select(
             "category_id",
             "category",
@@ -335,16 +351,24 @@ def city_revenue(orders: DataFrame, customers: DataFrame) -> DataFrame:
     per = valid_orders(orders).groupBy("customer_id").agg(
         F.coalesce(_money_sum("total_amount"), _zero()).alias("revenue")
     )
-    return (
-        with_city_group(customers)
+    per_spelling = (
+        customers.select("customer_id", "city")
         .join(per, "customer_id", "left")
-        .groupBy("city_group")
+        .groupBy("city")
         .agg(
             F.count(F.lit(1)).alias("customers"),
             F.count("revenue").alias("buyers"),
+            F.sum("revenue").alias("revenue"),
+        )
+    )
+    return (
+        fold_cities(per_spelling, customers)
+        .groupBy("city")
+        .agg(
+            F.sum("customers").alias("customers"),
+            F.sum("buyers").alias("buyers"),
             F.coalesce(_money_sum("revenue"), _zero()).alias("revenue"),
         )
-        .select(F.col("city_group").alias("city"), "customers", "buyers", "revenue")
     )
 
 

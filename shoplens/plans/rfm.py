@@ -26,7 +26,7 @@ from shoplens.functions.orders import is_valid_order
 from shoplens.functions.quintiles import equal_tile, quantile_cut
 from shoplens.functions.segments import segment_label
 from shoplens.operators.ranking import global_rank, ranks_per_measure
-from shoplens.plans.reports import with_city_group
+from shoplens.plans.reports import fold_cities
 from shoplens.sources.schemas import MONEY_SUM
 
 QUANTILE = "quantile"
@@ -278,12 +278,14 @@ def surrogate_keys(new_scores: DataFrame, stored: DataFrame) -> DataFrame:
 def segment_city_mix(scores: DataFrame, customers: DataFrame) -> DataFrame:
     """Scored buyers per city group and segment (buyers without a customer row left out).
 
-    Scores are joined to the customers' city groups (one row per customer on
-    both sides) and counted per (city group, segment).
+    Scores are joined to the customers (one row per customer on both sides)
+    and counted per city as it is spelled; the counts are then added up per
+    city group.
     """
-    return (
+    per_spelling = (
         scores.select("customer_id", "segment")
-        .join(with_city_group(customers), "customer_id")
-        .groupBy(F.col("city_group").alias("city"), "segment")
+        .join(customers.select("customer_id", "city"), "customer_id")
+        .groupBy("city", "segment")
         .agg(F.count(F.lit(1)).alias("customers"))
     )
+    return fold_cities(per_spelling, customers).groupBy("city", "segment").agg(F.sum("customers").alias("customers"))
