@@ -30,6 +30,7 @@ UNKNOWN = "und"
 # Code lengths are kept as whole numbers of these parts of a bit, so that sums are exact.
 _PER_BIT = 1024
 _BLOCK = 1 << 19
+_TABLE_PART = 500
 _PAD = b"\n" * ORDER
 
 
@@ -171,19 +172,27 @@ class LanguageModel:
         symbols = byte_class[octets]
         languages = sorted(set(lang))
         trees = [_Tree(symbols[lang == x], n[lang == x], classes) for x in languages]
-        known, costs, row_of = 0, [], np.zeros(1, np.int32)
+        known, tabled, row_of = 0, [], np.zeros(1, np.int32)
         for order in range(ORDER + 1):
             codes, at = np.unique(np.concatenate([tree.contexts[order] for tree in trees]), return_inverse=True)
             met = np.bincount(at, weights=np.concatenate([tree.total[order] for tree in trees]))
             often = np.sort(codes[np.argsort(-met, kind="stable")[:table_contexts]])
-            grid = np.repeat(often, classes), np.tile(np.arange(classes), len(often))
-            costs.append(np.stack([_whole(tree.bits(order, *grid)) for tree in trees], axis=1))
             # A context that no language has seen shares the row of the next shorter one.
             row_of = np.tile(row_of, classes if order else 1)
             row_of[codes] = -1
             row_of[often] = known + np.arange(len(often), dtype=np.int32)
             known += len(often)
-        return cls(languages, classes, byte_class, row_of, np.concatenate(costs), trees)
+            tabled += [(order, often[i : i + _TABLE_PART]) for i in range(0, len(often), _TABLE_PART)]
+        # Filled in parts, as prices take several times their size while they are worked out.
+        costs = np.empty((known * classes, len(trees)), np.int32)
+        low = 0
+        for order, contexts in tabled:
+            high = low + len(contexts) * classes
+            grid = np.repeat(contexts, classes), np.tile(np.arange(classes), len(contexts))
+            for i, tree in enumerate(trees):
+                costs[low:high, i] = _whole(tree.bits(order, *grid))
+            low = high
+        return cls(languages, classes, byte_class, row_of, costs, trees)
 
     def code_lengths(self, texts: list[bytes | None]) -> np.ndarray:
         """The exact length in bits of each text's code in each language."""
@@ -222,10 +231,13 @@ def fit_languages(labelled: DataFrame, max_docs: int = MAX_DOCS_PER_LANGUAGE) ->
     hash of their id: a language's statistics are settled long before that.
     Returns None if there is nothing to learn from.
     """
-    grams = gram_counts(_some_of_each(labelled, max_docs)).toPandas()
+    grams = gram_counts(_some_of_each(labelled, max_docs)).toArrow().to_pandas()
     if grams.empty:
         return None
-    return LanguageModel.fit(grams["lang"].to_numpy(), grams["gram"].to_numpy(), grams["n"].to_numpy())
+    model = LanguageModel.fit(grams["lang"].to_numpy(), grams["gram"].to_numpy(), grams["n"].to_numpy())
+    del grams
+    release_memory()
+    return model
 
 
 def predict_language(model: LanguageModel | None, docs: DataFrame, text: str = "text") -> Column:
