@@ -9,7 +9,7 @@ default to the shop's reporting conventions: scores are computed for
 `REPORT_DATE`, the day after the order extract closes.
 
 Jobs that write tables (`cascade_delete`, `constraint_audit`,
-`order_total_refresh`, `product_enrichment_run`, `shop_database_build`)
+`customer_anonymisation`, `order_total_refresh`, `product_enrichment_run`, `shop_database_build`)
 write under a new folder of the shared checkpoint folder unless an output
 folder is given.
 """
@@ -22,7 +22,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.plans import accounts, approx, baskets, dashboard, enrichment, forecast, history
+from shoplens.plans import accounts, approx, baskets, campaigns, dashboard, enrichment, forecast, history
 from shoplens.plans import maintenance, preferences, quality, reports, rfm, snapshots
 from shoplens.plans.snapshots import conform_scores, read_scores
 from shoplens.session import work_dir
@@ -520,3 +520,33 @@ def reorder_forecast(spark: SparkSession, base_dir: str, as_of: str | _dt.date =
     return forecast.reorder_forecast(
         _orders(_tables(spark, base_dir), "customer_id", "order_date", "status"), as_of
     )
+
+
+def product_recommendations(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
+    t = _tables(spark, base_dir)
+    return baskets.product_recommendations(
+        _orders(t, "customer_id", "status"), t.raw("order_lines"), t.products, k
+    )
+
+
+# ------------------------------------------------- campaigns, personal data
+
+
+def campaign_control_group(
+    spark: SparkSession, base_dir: str, as_of: str | _dt.date = REPORT_DATE, seed: int = 1
+) -> DataFrame:
+    return campaigns.control_group(rfm_quantile(spark, base_dir, as_of), seed)
+
+
+def customer_anonymisation(
+    spark: SparkSession, base_dir: str, keep_from: str | _dt.date = "2023-07-01", target_path: str | None = None
+) -> DataFrame:
+    t = _tables(spark, base_dir)
+    target = target_path or work_dir(spark, "shop_customers")
+    return campaigns.anonymise_customers(t.customers, t.raw("shop_orders"), keep_from, target)
+
+
+def decimal_range_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _tables(spark, base_dir)
+    lines = t.table("order_lines", ["line_id", "order_id", "quantity", "unit_price"])
+    return quality.decimal_range_audit(_orders(t, "customer_id", "total_amount", "status"), lines)
