@@ -1,5 +1,7 @@
 """Tasks stay bounded as tables grow."""
 
+from plans import plan_text
+from shoplens import jobs
 from shoplens.session import PARTITION_BYTES, shuffle_partitions, size_shuffles
 
 
@@ -17,3 +19,9 @@ def test_a_chosen_partition_size_stays(spark):
     size_shuffles(session, 0)
     assert session.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == "5m"
     assert session.conf.get("spark.sql.files.maxPartitionBytes") == str(PARTITION_BYTES)
+
+
+def test_reading_tasks_hold_no_customers(spark, data_root):
+    people = jobs._people(jobs._tables(spark, str(data_root / "sf0.001")), "last_name", "first_name", "email", "city")
+    tree = plan_text(people, mode="")
+    assert tree.rfind("HashAggregate") < tree.rfind("Exchange")
