@@ -198,17 +198,16 @@ def city_product_sales(
 ) -> DataFrame:
     """Units and revenue per city group and product over valid orders.
 
-    Lines are reduced to (customer, product) before the customer join, so a
-    customer with a large share of orders reaches that join as one row per
-    product.  Products sharing a name stay apart (grouped by product id).
+    Orders, far fewer than lines, are joined to their buyers' cities first, so that
+    lines are summed per city and product where they meet their orders.  Products
+    sharing a name stay apart (grouped by product id).
     """
-    per_customer = sales_lines(orders, lines).groupBy("customer_id", "product_id").agg(
-        F.sum("quantity").alias("units"), F.sum("amount").alias("revenue")
-    )
+    placed = valid_orders(orders).join(customers.select("customer_id", "city"), "customer_id")
     per_spelling = (
-        per_customer.join(customers.select("customer_id", "city"), "customer_id")
+        lines.distinct()
+        .join(placed.select("order_id", "city"), "order_id")
         .groupBy("city", "product_id")
-        .agg(F.sum("units").alias("units"), F.sum("revenue").alias("revenue"))
+        .agg(F.sum("quantity").alias("units"), F.sum(line_amount()).alias("revenue"))
     )
     by_city = (
         fold_cities(per_spelling, customers)

@@ -1,5 +1,7 @@
 """Tasks stay bounded as tables grow."""
 
+import re
+
 from plans import plan_text
 from shoplens import jobs
 from shoplens.session import PARTITION_BYTES, shuffle_partitions, size_shuffles
@@ -25,3 +27,8 @@ def test_reading_tasks_hold_no_customers(spark, data_root):
     people = jobs._people(jobs._tables(spark, str(data_root / "sf0.001")), "last_name", "first_name", "email", "city")
     tree = plan_text(people, mode="")
     assert tree.rfind("HashAggregate") < tree.rfind("Exchange")
+
+
+def test_city_sales_are_summed_where_lines_meet_their_orders(spark, data_root):
+    tree = plan_text(jobs.city_product_sales(spark, str(data_root / "sf0.001")), mode="")
+    assert not re.search(r"Exchange hashpartitioning\(customer_id#\d+L, product_id", tree)
