@@ -32,3 +32,8 @@ def test_reading_tasks_hold_no_customers(spark, data_root):
 def test_city_sales_are_summed_where_lines_meet_their_orders(spark, data_root):
     tree = plan_text(jobs.city_product_sales(spark, str(data_root / "sf0.001")), mode="")
     assert not re.search(r"Exchange hashpartitioning\(customer_id#\d+L, product_id", tree)
+
+
+def test_preferences_deal_no_names(spark, data_root):
+    tree = plan_text(jobs.customer_preferences(spark, str(data_root / "sf0.001")), mode="")
+    assert not re.search(r"Exchange hashpartitioning\(customer_id[^)]*(category#|brand_name)", tree)
