@@ -4,6 +4,7 @@ import re
 
 from plans import plan_text
 from shoplens import jobs
+from shoplens.plans.baskets import pair_counts
 from shoplens.session import PARTITION_BYTES, shuffle_partitions, size_shuffles
 
 
@@ -37,3 +38,10 @@ def test_city_sales_are_summed_where_lines_meet_their_orders(spark, data_root):
 def test_preferences_deal_no_names(spark, data_root):
     tree = plan_text(jobs.customer_preferences(spark, str(data_root / "sf0.001")), mode="")
     assert not re.search(r"Exchange hashpartitioning\(customer_id[^)]*(category#|brand_name)", tree)
+
+
+def test_pairs_are_made_in_small_parts(spark):
+    rows = [(order, product) for order in range(40) for product in range(5)]
+    counted = pair_counts(spark.createDataFrame(rows, "order_id long, product_id long"), part_pairs=50)
+    assert re.search(r"hashpartitioning\(order_id#\d+L, page#\d+, 9\)", plan_text(counted, mode=""))
+    assert sorted(map(tuple, counted.collect())) == [(a, b, 40) for a in range(5) for b in range(a + 1, 5)]
