@@ -199,6 +199,22 @@ def test_search_skips_only_blocks_without_results():
         assert got[1].tolist() == expected[1].tolist()
 
 
+def test_search_scores_common_words_by_table():
+    rng = np.random.default_rng(8)
+    found = [np.unique(rng.zipf(1.3, rng.integers(1, 80)) % 5000, return_counts=True) for _ in range(2000)]
+    found[200:260] = [found[7]] * 60
+    sizes = np.array([len(words) for words, _ in found])
+    words, counts = (np.concatenate(x) for x in zip(*found, strict=True))
+    weights = counts / (words + 1)
+    index = [np.arange(2000), np.ones(2000), sizes, words, counts]
+    expected = list(ShardIndex(*index).search_all(sizes, words, weights, 10))
+    for common in (np.arange(1, 30), np.unique(words)):
+        got = list(ShardIndex(*index, block_docs=64, common=common).search_all(sizes, words, weights, 10))
+        for column, (a, b) in enumerate(zip(zip(*got, strict=True), zip(*expected, strict=True), strict=True)):
+            a, b = np.concatenate(a), np.concatenate(b)
+            assert a.tolist() == (pytest.approx(b.tolist()) if column == 2 else b.tolist())
+
+
 def test_search_empty_tables(spark, docs):
     few = docs.where("doc_id > 6")
     asked = few.withColumnRenamed("doc_id", "query_id")
