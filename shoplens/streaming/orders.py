@@ -24,7 +24,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoplens.functions.orders import has_known_status, is_valid_order
+from shoplens.operators.checkpoints import materialize
+from shoplens.operators.files import remove_own
 from shoplens.plans.rfm import SCORE_COLUMNS, as_of_column, rank_measures, score_ranked
+from shoplens.session import work_dir
 from shoplens.sources.schemas import MONEY_SUM, ORDERS
 from shoplens.streaming.changelog import ChangelogSink
 
@@ -195,17 +198,24 @@ class OrderQuarantine:
         bad_path = f"{self.output_dir}/quarantine"
 
         def write(batch: DataFrame, batch_id: int) -> None:
-            batch.filter(F.size("reasons") == 0).drop("reasons").write.mode("overwrite").parquet(
+            # Both outputs read the batch; stored first, it is de-duplicated and checked once.
+            path = work_dir(self.spark, "checked-orders")
+            batch.write.parquet(path)
+            checked = self.spark.read.schema(batch.schema).parquet(path)
+            checked.filter(F.size("reasons") == 0).drop("reasons").write.mode("overwrite").parquet(
                 f"{clean_path}/batch={batch_id}"
             )
-            batch.filter(F.size("reasons") > 0).select(
+            checked.filter(F.size("reasons") > 0).select(
                 "order_id", F.explode("reasons").alias("reason")
             ).write.mode("overwrite").parquet(f"{bad_path}/batch={batch_id}")
+            remove_own(self.spark, path)
 
         stream = order_stream(self.spark, self.source_dir, self.files_per_batch).dropDuplicates(
             ["order_id"]
         )
-        checked = order_reasons(stream, self.customers)
+        # Every batch looks customers up; find their ids once.
+        customers = materialize(self.customers.select("customer_id").distinct())
+        checked = order_reasons(stream, customers)
         return _run(checked.writeStream.foreachBatch(write), self.checkpoint_dir, self.trigger_interval)
 
     def _read(self, name: str, schema: T.StructType) -> DataFrame:

@@ -71,6 +71,23 @@ def test_quarantine_once_per_order_and_reason(spark, scratch):
     assert sorted(r["order_id"] for r in job.clean().collect()) == [1, 2, 5]
 
 
+def test_quarantine_looks_up_customers_once(spark, scratch):
+    drop(spark, BATCH_1, f"{scratch}/in")
+    drop(spark, BATCH_2, f"{scratch}/in")
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    customers = spark.range(10, 12, numPartitions=1).toDF("customer_id").mapInArrow(counted, "customer_id long")
+    job = OrderQuarantine(spark, f"{scratch}/in", customers, f"{scratch}/out", f"{scratch}/ck", files_per_batch=1)
+    job.run()
+    assert read.value == 2
+    assert sorted(r["order_id"] for r in job.clean().collect()) == [1, 2, 5]
+
+
 def test_streaming_scores_equal_batch_scores(spark, scratch):
     src = f"{scratch}/in"
     drop(spark, BATCH_1, src)
